@@ -129,7 +129,7 @@ POPULAR_COMBINATIONS_SQL = f"""
 WITH {ORDERS_CTE}, {ITEMS_CTE},
 combos AS (
   SELECT array_to_string(list_sort(list_distinct(
-           list_filter(CAST(json_extract(product_ingredients, '$') AS VARCHAR[]), x -> x IS NOT NULL))), '+') AS combination
+           list_filter(CAST(json_extract(product_ingredients, '$') AS VARCHAR[]), lambda x: x IS NOT NULL))), '+') AS combination
   FROM latest_items
   WHERE product_id = 'custom' AND product_ingredients IS NOT NULL
     AND json_type(product_ingredients) = 'ARRAY'
@@ -198,13 +198,20 @@ FROM weather_responses
 WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
 """
 
-ORDERS_WITH_MEMBERS_SQL = f"""
-WITH {ORDERS_CTE},
+MEMBERS_CTE = """
 members AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_batch) AS rn FROM loyalty_members
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY export_batch, creation_date NULLS FIRST, customer_firstname NULLS FIRST,
+               customer_lastname NULLS FIRST, country NULLS FIRST, customer_email NULLS FIRST,
+               address NULLS FIRST, gender NULLS FIRST, age_group NULLS FIRST, exported_at NULLS FIRST) AS rn
+    FROM loyalty_members
   ) WHERE rn = 1
-)
+)"""
+
+ORDERS_WITH_MEMBERS_SQL = f"""
+WITH {ORDERS_CTE}, {MEMBERS_CTE}
 SELECT o.id, o.customer_id, o.store_id, o.ts, m.customer_firstname, m.customer_lastname, m.country
 FROM latest_orders o JOIN members m ON o.customer_id = m.id
 """
