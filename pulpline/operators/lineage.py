@@ -47,8 +47,9 @@ def reachable(edges: DataFrame, node: str, direction: str) -> DataFrame:
     while True:
         depth += 1
         nxt = (
-            frontier.join(step, frontier["dataset"] == step["__from"], "inner")
-            .select(step["dataset"])
+            frontier.select(F.col("dataset").alias("__from"))
+            .join(step, "__from", "inner")
+            .select("dataset")
             .distinct()
             .join(seen, "dataset", "left_anti")
             .checkpoint()

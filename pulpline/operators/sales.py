@@ -49,17 +49,15 @@ def country_sales(orders: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def country_sales_approx(clean: DataFrame, stores: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sales per country without the per-order de-duplication shuffle.
+def country_sales_approx(orders: DataFrame, stores: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct sales per country with a HyperLogLog++ sketch per country.
 
-    Every timed order row is sent to its store's country, and a HyperLogLog++ sketch per
-    country (relative error ``rsd``) is merged map-side, so memory per group is bounded and no
-    order id crosses the network.  An order whose versions sit in two countries is seen in
-    both; such moves are rare next to the error budget.
+    Each country's sketch has bounded memory (relative error ``rsd``) and is merged
+    map-side, so only sketches cross the network after the per-order shuffle.  The set of
+    countries is exact because every order counts under its latest version's store.
     """
-    timed = clean.filter(F.col("ts").isNotNull()).select("id", "store_id")
     return (
-        _orders_at_stores(timed, stores)
+        _orders_at_stores(orders.select("id", "store_id"), stores)
         .groupBy("country_code")
         .agg(F.approx_count_distinct("id", rsd).cast("bigint").alias("approx_sales"))
     )

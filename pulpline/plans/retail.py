@@ -62,8 +62,7 @@ def gold_daily_sales_weather(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def country_sales_approx(spark: SparkSession, tables: str) -> DataFrame:
-    clean = clean_orders(raw(spark, tables, "pos_orders"))
-    return sales.country_sales_approx(clean, stores_from(spark, tables))
+    return sales.country_sales_approx(silver_orders_from(spark, tables), stores_from(spark, tables))
 
 
 def daily_temperature(spark: SparkSession, tables: str) -> DataFrame:
