@@ -51,6 +51,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{app_root(spark)}/rdd-checkpoints")
 
 
+def ship_code_with_tasks() -> None:
+    """Serialise this package's functions by value into Python tasks.
+
+    Per-group and per-batch Python functions then run on executors that do not have the
+    package installed; where it is installed, nothing changes.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["pulpline"])
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after proving the side holds at most ``max_rows`` rows.
 
