@@ -134,10 +134,8 @@ def table_detail(spark: SparkSession, tables: str) -> DataFrame:
 
 def orders_expect_or_drop(spark: SparkSession, tables: str) -> DataFrame:
     """Clean orders passing both rules; the dropped count goes to the quality log."""
-    rules = order_rules()
-    kept, obs = quality.expect_or_drop(clean_orders(read_table(spark, tables, "pos_orders")), rules, "orders_drop")
+    kept, m = quality.expect_or_drop(clean_orders(read_table(spark, tables, "pos_orders")), order_rules())
     out = write_table(kept.select(*SILVER_ORDER_COLUMNS), lake_path(spark, "silver", "orders_clean_dropped"))
-    m = obs.get
     quality.log_rule_counts(
         spark, lake_path(spark, "quality_log"), spark.sparkContext.applicationId, "orders_clean_dropped",
         [{"rule": "dropped by all rules", "passed": int(m["input_rows"] - m["dropped_rows"]), "failed": int(m["dropped_rows"])}],

@@ -128,19 +128,19 @@ def shop_country_counts(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def _log_rules(spark: SparkSession, dataset: str, obs, rules) -> None:
+def _log_rules(spark: SparkSession, dataset: str, table: DataFrame, rules) -> None:
+    """Count the rules over a just-written table and append them to the quality log."""
     quality.log_rule_counts(
         spark, lake_path(spark, "quality_log"), spark.sparkContext.applicationId, dataset,
-        quality.rule_counts(obs, rules),
+        quality.rule_counts(table, rules),
     )
 
 
 def silver_orders_clean(spark: SparkSession, tables: str) -> DataFrame:
     """Silver orders with both order rules counted and logged; no row is dropped."""
-    rules = order_rules()
-    clean, obs = quality.expect(clean_orders(raw(spark, tables, "pos_orders")), rules, "silver_orders_clean")
-    out = write_table(clean.select(*SILVER_ORDER_COLUMNS), lake_path(spark, "silver", "silver_orders_clean"))
-    _log_rules(spark, "silver_orders_clean", obs, rules)
+    clean = clean_orders(raw(spark, tables, "pos_orders")).select(*SILVER_ORDER_COLUMNS)
+    out = write_table(clean, lake_path(spark, "silver", "silver_orders_clean"))
+    _log_rules(spark, "silver_orders_clean", out, order_rules())
     return out
 
 
@@ -149,14 +149,14 @@ def silver_orders_latest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_order_items(spark: SparkSession, tables: str) -> DataFrame:
-    """Latest items, with the custom-ingredients rule counted and logged on the candidates."""
+    """Item candidates written as the clean table (rule counted there), then the latest items."""
     clean = clean_orders(raw(spark, tables, "pos_orders"), keep=("landed_at",))
-    candidates = items_ops.explode_sale_items(clean, keep=("landed_at",))
-    rules = items_ops.item_rules()
-    observed, obs = quality.expect(candidates, rules, "silver_order_items")
-    out = write_table(items_ops.latest_items(observed, "landed_at"), lake_path(spark, "silver", "silver_order_items"))
-    _log_rules(spark, "silver_order_items_clean", obs, rules)
-    return out
+    candidates = write_table(
+        items_ops.explode_sale_items(clean, keep=("landed_at",)),
+        lake_path(spark, "silver", "silver_order_items_clean"),
+    )
+    _log_rules(spark, "silver_order_items_clean", candidates, items_ops.item_rules())
+    return write_table(items_ops.latest_items(candidates, "landed_at"), lake_path(spark, "silver", "silver_order_items"))
 
 
 def shop_rules() -> list[quality.Rule]:
@@ -164,10 +164,8 @@ def shop_rules() -> list[quality.Rule]:
 
 
 def silver_shops(spark: SparkSession, tables: str) -> DataFrame:
-    rules = shop_rules()
-    shops, obs = quality.expect(stores_from(spark, tables), rules, "silver_shops")
-    out = write_table(shops, lake_path(spark, "silver", "silver_shops"))
-    _log_rules(spark, "silver_shops", obs, rules)
+    out = write_table(stores_from(spark, tables), lake_path(spark, "silver", "silver_shops"))
+    _log_rules(spark, "silver_shops", out, shop_rules())
     return out
 
 

@@ -24,12 +24,12 @@ ORDERS = [
 
 def test_clean_and_rules(spark):
     raw = spark.createDataFrame(ORDERS, RAW)
-    clean, obs = quality.expect(clean_orders(raw), order_rules())
+    clean = clean_orders(raw)
     rows = {(r["id"], r["order_state"]): r for r in clean.collect()}
     assert rows[("o2", "CANCELED")]["unique_customer_id"] is None
     assert rows[("o1", "PENDING")]["unique_customer_id"] == "BRK01-5"
     assert rows[("o4", "COMPLETED")]["ts"] is None
-    counts = {c["rule"]: c for c in quality.rule_counts(obs, order_rules())}
+    counts = {c["rule"]: c for c in quality.rule_counts(clean, order_rules())}
     for c in counts.values():
         assert c["passed"] + c["failed"] == len(ORDERS)
     assert counts["store id has 5 characters"]["failed"] == 1
