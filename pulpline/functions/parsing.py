@@ -55,3 +55,8 @@ def sha1_hex(col: Column | str) -> Column:
     """Lower-case hex SHA-1 of the UTF-8 text; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.sha1(c.cast("binary"))
+
+
+# Spelling out the default parse mode keeps the optimizer from replacing one ``from_json`` by
+# one parse per extracted field, so each JSON text is parsed once however many fields are read.
+WHOLE_PARSE = {"mode": "PERMISSIVE"}

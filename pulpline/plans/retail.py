@@ -149,14 +149,19 @@ def silver_orders_latest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def silver_order_items(spark: SparkSession, tables: str) -> DataFrame:
-    """Item candidates written as the clean table (rule counted there), then the latest items."""
+    """Item candidates written as the clean table (rule counted there), then the latest items.
+
+    The latest items are picked on order versions rather than on the written candidates, so
+    no per-item row crosses a shuffle.
+    """
     clean = clean_orders(raw(spark, tables, "pos_orders"), keep=("landed_at",))
     candidates = write_table(
-        items_ops.explode_sale_items(clean, keep=("landed_at",)),
+        items_ops.explode_sale_items(clean, keep=("landed_at",)).select(*items_ops.ITEM_COLUMNS, "landed_at"),
         lake_path(spark, "silver", "silver_order_items_clean"),
     )
     _log_rules(spark, "silver_order_items_clean", candidates, items_ops.item_rules())
-    return write_table(items_ops.latest_items(candidates, "landed_at"), lake_path(spark, "silver", "silver_order_items"))
+    latest = items_ops.latest_items_by_version(clean, "landed_at")
+    return write_table(latest, lake_path(spark, "silver", "silver_order_items"))
 
 
 def shop_rules() -> list[quality.Rule]:

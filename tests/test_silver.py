@@ -54,6 +54,34 @@ def test_items_and_combinations(spark):
     assert [(r["rank"], r["combination"], r["items"]) for r in top] == [(1, "Kiwi+Mint", 1)]
 
 
+def test_latest_items_by_version_matches_per_item_pick(spark, odd_tables):
+    """The version-level pick equals exploding every version and picking per item id."""
+    t1 = T0 + dt.timedelta(hours=1)
+    a2 = '[{"id":"A","cost":1},{"id":"B","cost":2}]'
+    a3 = '[{"id":"C","cost":3},{"id":"D"},{"id":"E","cost":"5"}]'
+    # Made-up versions: a later short array over an earlier long one, a tie on sale time broken
+    # by landing, NULL landing, exact copies, a tie on text broken by store, bad arrays.
+    made_up = [
+        ("p1", "S0001", "2023-01-01 08:00:00", "COMPLETED", 1, "ONLINE", a3, T0),
+        ("p1", "S0001", "2023-01-01 09:00:00", "COMPLETED", 1, "ONLINE", '[{"id":"Z"}]', T0),
+        ("p1", "S0001", "2023-01-01 08:00:00", "COMPLETED", 1, "ONLINE", a3, T0),
+        ("p2", "S0002", "2023-01-01 08:00:00", "COMPLETED", 2, "ONLINE", a2, None),
+        ("p2", "S0002", "2023-01-01 08:00:00", "COMPLETED", 2, "ONLINE", a3, T0),
+        ("p2", "S0002", "2023-01-01 08:00:00", "COMPLETED", 2, "ONLINE", '[{"id":"Y"}]', t1),
+        ("p3", "S0003", "2023-01-01 08:00:00", "COMPLETED", 3, "ONLINE", a2, T0),
+        ("p3", "S0009", "2023-01-01 08:00:00", "COMPLETED", 3, "ONLINE", a2, T0),
+        ("p4", "S0004", "2023-01-01 08:00:00", "COMPLETED", 4, "ONLINE", "[1,", T0),
+        ("p4", "S0004", "2023-01-01 07:00:00", "COMPLETED", 4, "ONLINE", "[]", T0),
+    ] + [("p5", "S0005", "2023-01-01 08:00:00", "COMPLETED", 5, "ONLINE", a2, T0)] * 50
+    odd = spark.read.parquet(f"{odd_tables}/pos_orders.parquet")
+    for raw in (spark.createDataFrame(ORDERS + made_up, RAW), odd):
+        clean = clean_orders(raw, keep=("landed_at",))
+        want = items.latest_items(items.explode_sale_items(clean, keep=("landed_at",)), "landed_at")
+        got = items.latest_items_by_version(clean, "landed_at")
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_weather_latest_non_null(spark):
     body = ('{"latitude":-34.2,"longitude":147.9,"generationtime_ms":%s,"timezone":"UTC+10",'
             '"hourly":{"time":["2023-06-11T00:00","2023-06-11T01:00"],"temperature_2m":[%s],"rain":[0.5]}}')
