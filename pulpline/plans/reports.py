@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulpline.functions.parsing import ORDER_TS_FORMAT, parse_ts
+from pulpline.functions.sql_functions import orders_with_sql_functions
 from pulpline.operators import governance, lineage, quality, reports
 from pulpline.operators import tables as tbl
 from pulpline.operators.governance import MEMBER_COLUMNS
@@ -42,6 +43,11 @@ def best_tuning_run(spark: SparkSession, tables: str) -> DataFrame:
     return reports.select_runs(read_table(spark, tables, "tuning_runs"))
 
 
+def orders_sql_functions(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders through the analysts' SQL functions: store name lookup, hex byte, theme colour."""
+    return orders_with_sql_functions(read_table(spark, tables, "pos_orders"), read_table(spark, tables, "shop_locations"))
+
+
 # ---------------------------------------------------------------- members
 
 

@@ -93,3 +93,12 @@ SELECT id, name, email, city, hq_address, phone_number,
        'insert' AS _change_type, '2023-01-01 00:00:00.000' AS _change_timestamp
 FROM shop_locations
 """
+
+# Orders through the SQL functions: correlated store-name lookup, clamped hex byte, constant.
+ORDERS_SQL_FUNCTIONS_SQL = """
+SELECT o.id, o.store_id,
+       (SELECT min(s.name) FROM shop_locations s WHERE s.id = o.store_id) AS store_name,
+       lpad(hex(least(greatest(0, o.customer_id), 255)), 2, '0') AS customer_hex,
+       '0000FF' AS theme_colour
+FROM pos_orders o
+"""

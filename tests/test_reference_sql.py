@@ -30,6 +30,7 @@ CASES = {
     "quality_report": (reports.event_log_quality_report, retail_sql.EVENT_QUALITY_REPORT_SQL),
     "event_json_paths": (reports.event_json_paths, retail_sql.EVENT_JSON_PATHS_SQL),
     "best_tuning_run": (reports.best_tuning_run, retail_sql.BEST_TUNING_RUN_SQL),
+    "orders_sql_functions": (reports.orders_sql_functions, reports_sql.ORDERS_SQL_FUNCTIONS_SQL),
     "group_flag": (reports.member_group_flag, reports_sql.GROUP_FLAG_SQL),
     "row_filter": (reports.member_row_filter, reports_sql.ROW_FILTER_SQL),
     "masked_view": (reports.member_masked_view, reports_sql.MASKED_VIEW_SQL),

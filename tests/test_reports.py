@@ -122,3 +122,26 @@ def test_preprocessing_uses_train_rows_only(spark):
     assert out[(100, "type=A")] == 0.0
     assert abs(out[(0, "acidity")] - (0 - 4.5) / (8.25 ** 0.5)) < 1e-12
     assert out[(0, "pH")] == 0.0  # an all-NULL column imputes to its (zero) mean
+
+
+def test_sql_functions_on_edge_values(spark):
+    from pulpline.functions.sql_functions import orders_with_sql_functions
+
+    # Made-up stores: one id listed twice, so the lookup must still give one name.
+    shops = spark.createDataFrame(
+        [("S0001", "Harbour"), ("S0002", "Quay B"), ("S0002", "Quay A")], "id string, name string"
+    )
+    # Made-up orders: negative, large and NULL customer ids; a store missing from the dimension.
+    orders = spark.createDataFrame(
+        [("a", "S0001", 10), ("b", "S0002", -5), ("c", "s0001", 300), ("d", None, None), ("a", "S0001", 10)],
+        "id string, store_id string, customer_id bigint",
+    )
+    got = sorted(tuple(r) for r in orders_with_sql_functions(orders, shops).collect())
+    assert got == [
+        ("a", "S0001", "Harbour", "0A", "0000FF"),
+        ("a", "S0001", "Harbour", "0A", "0000FF"),
+        ("b", "S0002", "Quay A", "00", "0000FF"),
+        ("c", "s0001", None, "FF", "0000FF"),
+        ("d", None, None, "00", "0000FF"),
+    ]
+
