@@ -32,6 +32,14 @@ def silver_orders_from(spark: SparkSession, tables: str) -> DataFrame:
     return latest_orders(clean_orders(raw(spark, tables, "pos_orders"), keep=("landed_at",)), "landed_at")
 
 
+def latest_order_stores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each order's store under its latest version: the silver pick, reduced to ``id`` and
+    ``store_id`` before the shuffle so that only the ordering columns travel with them."""
+    clean = clean_orders(raw(spark, tables, "pos_orders"), keep=("landed_at",))
+    narrow = clean.select("id", "ts", "store_id", "order_state", "sale_items", "landed_at")
+    return latest_orders(narrow, "landed_at").select("id", "store_id")
+
+
 def silver_items_from(spark: SparkSession, tables: str) -> DataFrame:
     return items_ops.items_from_raw(raw(spark, tables, "pos_orders"))
 
@@ -50,7 +58,7 @@ def product_history_from(spark: SparkSession, tables: str) -> DataFrame:
 
 def gold_country_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct sales per store country; the gold table is overwritten on each run."""
-    result = sales.country_sales(silver_orders_from(spark, tables), stores_from(spark, tables))
+    result = sales.country_sales(latest_order_stores(spark, tables), stores_from(spark, tables))
     return write_table(result, lake_path(spark, "gold", "gold_country_sales"), n_files=1)
 
 
@@ -62,7 +70,7 @@ def gold_daily_sales_weather(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def country_sales_approx(spark: SparkSession, tables: str) -> DataFrame:
-    return sales.country_sales_approx(silver_orders_from(spark, tables), stores_from(spark, tables))
+    return sales.country_sales_approx(latest_order_stores(spark, tables), stores_from(spark, tables))
 
 
 def daily_temperature(spark: SparkSession, tables: str) -> DataFrame:
