@@ -154,16 +154,21 @@ def shops_snapshot_to_cdc(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog tables
 
 
-def app_database(spark: SparkSession) -> str:
-    """This application's database, located under the shared lake folder."""
-    name = "pulpline_" + re.sub(r"[^0-9a-zA-Z]", "_", spark.sparkContext.applicationId).lower()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{lake_path(spark, 'warehouse')}'")
+def app_database(spark: SparkSession, tables: str) -> str:
+    """The database of this application and source folder, under the shared lake folder.
+
+    Tables built from different source folders never share a database, so a view created
+    once over one folder's tables is not reused for another folder.
+    """
+    source = hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    name = "pulpline_" + re.sub(r"[^0-9a-zA-Z]", "_", spark.sparkContext.applicationId).lower() + "_" + source
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{lake_path(spark, 'warehouse', source)}'")
     return name
 
 
 def create_table_modes(spark: SparkSession, tables: str) -> DataFrame:
     """CTAS under replace, if-not-exists and overwrite modes, in that order."""
-    db = app_database(spark)
+    db = app_database(spark, tables)
     t = f"{db}.shops_ctas"
     updates = read_table(spark, tables, "shop_updates")
     shops = _shops(spark, tables)
@@ -197,7 +202,7 @@ GROUP BY 1, 2, 3, 4, 5, 6
 
 def orders_by_city_view(spark: SparkSession, tables: str) -> DataFrame:
     """A persistent view over catalog tables; created only if absent, so it reflects inserts."""
-    db = app_database(spark)
+    db = app_database(spark, tables)
     orders_t, stores_t, view = f"{db}.pos_orders", f"{db}.silver_shops", f"{db}.orders_by_city"
     if not spark.catalog.tableExists(orders_t):
         read_table(spark, tables, "pos_orders").write.saveAsTable(orders_t)

@@ -58,3 +58,9 @@ def test_matches_reference_sql(spark, tables, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_tables), sql, odd_tables)
+
+
+def test_saved_view_per_source_folder(spark, tables, odd_tables):
+    """The saved view built over one folder is not reused when another folder is read."""
+    for folder in (tables, odd_tables):
+        assert_same_rows(stores.orders_by_city_view(spark, folder), retail_sql.ORDERS_BY_CITY_SQL, folder)
