@@ -109,6 +109,31 @@ def test_correlation_constant_and_sparse(spark):
     assert got[("a", "c")][0] == 2 and abs(got[("a", "c")][1] - 1.0) < 1e-12
 
 
+def test_correlation_matches_pairwise_pandas(spark, tables):
+    import math
+
+    samples = feat.clean_samples(spark.read.parquet(f"{tables}/orange_samples.parquet"))
+    samples = samples.withColumn("label", feat.label(F.col("quality")))
+    cols = sorted(feat.RAW_NUMERIC + ["label"])
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["corr"]) for r in feat.pairwise_correlation(samples, cols).collect()}
+    pdf = samples.select(*[F.col(c).cast("double") for c in cols]).toPandas()
+    assert len(got) == len(cols) * (len(cols) - 1) // 2
+    for (a, b), (n, corr) in got.items():
+        both = pdf[[a, b]].dropna()
+        assert n == len(both)
+        want = both[a].corr(both[b]) if len(both) >= 2 and both[a].std() > 0 and both[b].std() > 0 else None
+        if want is None or math.isnan(want):
+            assert corr is None
+        else:
+            assert abs(corr - want) < 1e-9
+
+
+def test_correlation_of_empty_input_lists_every_pair(spark):
+    df = spark.createDataFrame([], "a double, b double, c double")
+    got = sorted(tuple(r) for r in feat.pairwise_correlation(df, ["c", "a", "b"]).collect())
+    assert got == [("a", "b", 0, None), ("a", "c", 0, None), ("b", "c", 0, None)]
+
+
 def test_preprocessing_uses_train_rows_only(spark):
     rows = [(i, "train", float(i), "A") for i in range(10)] + [(100, "validation", 1000.0, "Z")]
     df = spark.createDataFrame(rows, "customer_id bigint, split string, acidity double, type string")
