@@ -15,15 +15,15 @@ from pulpline.llm.expressions import small
 from pulpline.llm.hashing import mixed, word_hashes
 from pulpline.session import ensure_checkpoint_dir, ship_code_with_tasks
 
-#: Minima per document; BAND_ROWS of them make the key of a band. Two documents that share 85% of
-#: their shingles miss each other in all bands with a chance of less than one in a million.
-HASHES = 128
+#: Minima per document. The first ones make the keys of the bands, BAND_ROWS each: two documents that
+#: share 85% of their shingles miss each other in all bands with a chance of less than one in a million.
+HASHES = 384
 BAND_ROWS = 5
-BANDS = HASHES // BAND_ROWS
+BANDS = 25
 #: Low bits kept of each minimum in the packed signature.
 LOW_BITS = 2
 #: How far a signature's estimate may fall short of the wanted similarity: four standard deviations.
-ESTIMATE_MARGIN = 0.15
+ESTIMATE_MARGIN = 0.086
 
 MULTIPLIERS, OFFSETS = np.random.default_rng(97).integers(0, 1 << 32, (2, HASHES, 1), dtype=np.uint32)
 MULTIPLIERS |= 1
