@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulpline.llm.batches import pieces
 from pulpline.llm.hashing import BASE, BYTE_VALUES, INVERSE, mixed, powers
-from pulpline.session import ensure_checkpoint_dir, ship_code_with_tasks
+from pulpline.session import ship_code_with_tasks
 
 PASSAGE_BYTES = 50
 #: Length of the strings whose least hash is the key.
@@ -26,20 +27,27 @@ KEY_BYTES = 20
 #: Starts of passages that are worked on at a time in a very long text.
 BLOCK_STARTS = 1 << 20
 #: Bytes of text for each part of the key space, and the fewest parts.
-PART_BYTES = 16_000_000
+PART_BYTES = 2_000_000
 FEWEST_PARTS = 64
 #: Size of the map of repeated keys that every task gets. Where more keys repeat than it can tell
 #: apart, more pieces are compared and the result stays the same.
-MAP_BITS = 1 << 28
+MAP_BITS = 1 << 27
+
+#: Keys that a task gathers before it passes them on.
+KEYS_HELD = 1_000_000
 
 LAST_ID = np.iinfo(np.int64).max
 
 
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the `length` bytes from each start."""
+    values = BYTE_VALUES.take(data)
+    values *= powers(BASE, len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES.take(data) * powers(BASE, len(data)), out=sums[1:])
-    return mixed((sums[length:] - sums[:-length]) * powers(INVERSE, len(data) + 1)[: len(data) + 1 - length])
+    np.cumsum(values, out=sums[1:])
+    found = np.subtract(sums[length:], sums[:-length], out=values[: len(sums) - length])
+    found *= powers(INVERSE, len(data) + 1)[: len(found)]
+    return mixed(found)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -89,7 +97,7 @@ def _repeated_keys(docs: DataFrame, part_bits: int) -> np.ndarray:
                 own = np.sort(keyed_pieces(data)[0])
                 new.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
             held = _at_most_two(np.concatenate([held, *new]))
-            if len(held) > 4_000_000:
+            if len(held) > KEYS_HELD:
                 yield in_parts(held)
                 held = held[:0]
         if len(held):
@@ -132,12 +140,19 @@ def _positions(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return np.arange(len(number)) + np.repeat(starts - (np.cumsum(counts) - counts), counts), number
 
 
-SHIPPED = "doc_id long, text_key long, start long, stop long, part int, piece binary"
-RUNS = "doc_id long, text_key long, start long, stop long"
+SHIPPED = "doc_id long, text_key int, start long, stop long, part int, piece binary"
+RUNS = "doc_id long, text_key int, start long, stop long"
 
 
 def _compared(table: pa.Table) -> pa.Table:
-    """Runs of starts, in the pieces of one part, whose passage also starts in a document with a smaller id."""
+    """Runs of starts, in the pieces of one part, whose passage also starts in a document with a smaller id.
+
+    Rows without a piece are runs that are settled already.
+    """
+    settled = table.filter(pc.is_null(table["piece"])).select(["doc_id", "text_key", "start", "stop"])
+    table = table.filter(pc.is_valid(table["piece"]))
+    if not len(table):
+        return settled
     ids, keys, first = (table[c].to_numpy() for c in ("doc_id", "text_key", "start"))
     blobs = table["piece"].to_pylist()
     sizes = np.fromiter(map(len, blobs), np.int64, len(blobs))
@@ -151,7 +166,7 @@ def _compared(table: pa.Table) -> pa.Table:
     repeated[order] = owner > smallest
     starts, _ = _positions(first, sizes - PASSAGE_BYTES + 1)
     number, start, stop = _runs(starts, repeated, piece)
-    return pa.table({"doc_id": ids[number], "text_key": keys[number], "start": start, "stop": stop})
+    return pa.concat_tables([settled, pa.table({"doc_id": ids[number], "text_key": keys[number], "start": start, "stop": stop})])
 
 
 def _shipped(docs: DataFrame, repeated_keys: np.ndarray, part_bits: int) -> DataFrame:
@@ -178,10 +193,16 @@ def _shipped(docs: DataFrame, repeated_keys: np.ndarray, part_bits: int) -> Data
             for blob, own in zip(blobs, ids[number].tolist(), strict=True):
                 if smallest.setdefault(blob, own) > own:
                     smallest[blob] = own
-            sent = [b if smallest[b] == own else None for b, own in zip(blobs, ids[number].tolist(), strict=True)]
+            sent = np.array([smallest[b] == own for b, own in zip(blobs, ids[number].tolist(), strict=True)])
             stop = first + count + PASSAGE_BYTES - 1
-            columns = [ids[number], text_keys[number], first, stop, part]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(sent, pa.binary())], names=["doc_id", "text_key", "start", "stop", "part", "piece"])
+            # settled neighbours overlap and make one run
+            rest = np.flatnonzero(~sent)
+            new = np.concatenate([[True] * min(1, len(rest)), (np.diff(number[rest]) != 0) | (first[rest][1:] > stop[rest][:-1])]).astype(bool)
+            stop[rest[new]] = stop[rest[np.concatenate([new[1:], [True] * min(1, len(rest))]).astype(bool)]]
+            out = np.concatenate([np.flatnonzero(sent), rest[new]])
+            columns = [pa.array(x[out]) for x in (ids[number], text_keys[number], first, stop, part)]
+            held = pa.array([blobs[i] for i in np.flatnonzero(sent)] + [None] * int(new.sum()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, held], names=["doc_id", "text_key", "start", "stop", "part", "piece"])
 
     return docs.select("doc_id", "text_key", "data").mapInArrow(run, SHIPPED)
 
@@ -199,15 +220,12 @@ def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of bytes (`doc_id`, `text_key`, `start`, `stop`) that repeat a passage of a document with a smaller id."""
-    ensure_checkpoint_dir(docs.sparkSession)
     ship_code_with_tasks()
     text = F.col(f"`{text_col}`")
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.cast("binary").alias("data"))
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.hash(text).alias("text_key"), text.cast("binary").alias("data"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     part_bits = max(FEWEST_PARTS, int(size // PART_BYTES)).bit_length() - 1
-    sent = _shipped(rows, _repeated_keys(rows, part_bits), part_bits).checkpoint()
-    compared = sent.where("piece IS NOT NULL").groupBy("part").applyInArrow(_compared, RUNS)
-    return compared.unionAll(sent.where("piece IS NULL").select("doc_id", "text_key", "start", "stop"))
+    return _shipped(rows, _repeated_keys(rows, part_bits), part_bits).groupBy("part").applyInArrow(_compared, RUNS)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -222,7 +240,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     runs = repeated_runs(docs, id_col, text_col).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
     text = F.col(f"`{text_col}`")
-    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("key"), text.cast("binary").alias("data"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.hash(text).alias("key"), text.cast("binary").alias("data"))
     found = runs.select(F.col("doc_id").alias("run_id"), "text_key", "runs")
     joined = rows.join(found, (F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST_ID))) == F.col("run_id")) & (F.col("key") == F.col("text_key")), "left")
 
