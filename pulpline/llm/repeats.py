@@ -65,7 +65,7 @@ def keyed_pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         block = data[at : at + BLOCK_STARTS + PASSAGE_BYTES - 1]
         key = _least(gram_hashes(block, KEY_BYTES), PASSAGE_BYTES - KEY_BYTES + 1)
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        keys.append(key[first])
+        keys.append(mixed(key[first]))  # least hashes are small ones: mixed again, they spread evenly
         firsts.append(first + at)
         counts.append(np.diff(first, append=len(key)))
     return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
