@@ -23,7 +23,7 @@ from pulpline.session import ship_code_with_tasks
 
 PASSAGE_BYTES = 50
 #: Length of the strings whose least hash is the key.
-KEY_BYTES = 20
+KEY_BYTES = 16
 #: Starts of passages that are worked on at a time in a very long text.
 BLOCK_STARTS = 1 << 20
 #: Bytes of text for each part of the key space, and the fewest parts.
