@@ -57,6 +57,22 @@ def sha1_hex(col: Column | str) -> Column:
     return F.sha1(c.cast("binary"))
 
 
+# Stands after a text that is parsed as the first element of an array.
+END_MARK = "~end~"
+
+
+def json_array(text: Column | str) -> Column:
+    """Elements of a text that is one valid JSON array, each as text; NULL for anything else.
+
+    ``from_json`` alone ignores what follows the array.  Here the text is an element of an
+    outer array that must have exactly one more, so a truncated text or one with a tail fails.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    outer = F.from_json(F.concat(F.lit("["), c, F.lit(f',"{END_MARK}"]')), "array<string>")
+    whole = F.transform(F.array(outer), lambda x: F.when((F.size(x) == 2) & (F.get(x, F.lit(1)) == END_MARK), F.get(x, F.lit(0))))
+    return F.from_json(F.get(whole, F.lit(0)), "array<string>")
+
+
 # Spelling out the default parse mode keeps the optimizer from replacing one ``from_json`` by
 # one parse per extracted field, so each JSON text is parsed once however many fields are read.
 WHOLE_PARSE = {"mode": "PERMISSIVE"}

@@ -98,7 +98,7 @@ FROM shop_locations
 ORDERS_SQL_FUNCTIONS_SQL = """
 SELECT o.id, o.store_id,
        (SELECT min(s.name) FROM shop_locations s WHERE s.id = o.store_id) AS store_name,
-       lpad(hex(least(greatest(0, o.customer_id), 255)), 2, '0') AS customer_hex,
-       '0000FF' AS theme_colour
+       CASE WHEN o.customer_id = 0 THEN 'walk-in' WHEN o.customer_id IS NULL THEN 'unknown' ELSE 'member' END AS customer_kind,
+       10 AS busy_orders_per_slot
 FROM pos_orders o
 """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from pulpline.session import fresh_path, lake_path, read_table, write_table
 from pulpline.sources.files import sink_json
 
 UTC = dt.timezone.utc
+log = logging.getLogger(__name__)
+
 VERSION0_AT = dt.datetime(2023, 1, 1, 0, 0, 0, tzinfo=UTC)
 STORE_COLUMNS = ["id", "name", "email", "city", "hq_address", "phone_number"]
 VERSIONED_COLUMNS = STORE_COLUMNS + ["store_country"]
@@ -36,17 +39,16 @@ def _tag(tables: str) -> str:
 
 
 def store_history(spark: SparkSession, tables: str) -> tbl.VersionedTable:
-    """The store table with versions 0..3, built once per application and input folder.
+    """The store table with a version per update batch, built once per application and input folder.
 
-    Each batch is validated (no repeated or NULL id) before it is applied; the table's
-    current state is written after each version.
+    Each batch is validated (no repeated or NULL id) before it is applied.  A batch that fails is
+    logged and changes nothing; later ones still apply.  A build that was stopped goes on with the
+    batches it has not committed, by their commit times.
     """
     table = tbl.VersionedTable(spark, lake_path(spark, "stores", _tag(tables)), ["id"])
-    if table.latest_version() is not None:
-        return table
-    v0 = _shops(spark, tables).withColumn("store_country", F.lit(None).cast("string"))
-    table.create(v0, VERSION0_AT)
-    write_table(table.as_of_version(0), f"{table.path}/current")
+    if table.latest_version() is None:
+        table.create(_shops(spark, tables).withColumn("store_country", F.lit(None).cast("string")), VERSION0_AT)
+    applied = {r["at"] for r in table.commits().select(F.unix_micros("commit_timestamp").alias("at")).collect()}
     updates = read_table(spark, tables, "shop_updates")
     # One row per batch: its id and commit instant (epoch micros, free of time zones).
     batches = (
@@ -56,10 +58,14 @@ def store_history(spark: SparkSession, tables: str) -> tbl.VersionedTable:
         .collect()
     )
     for b in batches:
+        if b["at"] in applied:
+            continue
         source = updates.filter(F.col("batch_id") == b["batch_id"]).select(*VERSIONED_COLUMNS)
         at = dt.datetime.fromtimestamp(b["at"] / 1_000_000, tz=UTC)
-        v = table.merge(source, at)
-        write_table(table.as_of_version(v), f"{table.path}/current")
+        try:
+            table.merge(source, at)
+        except tbl.MergeConflict as err:
+            log.warning("store update batch %s rejected: %s", b["batch_id"], err)
     return table
 
 

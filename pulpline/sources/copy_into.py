@@ -36,12 +36,16 @@ def read_target(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """Paths of the files under ``source``, listed by the executors; no file is read."""
+    """Files under ``source``, listed by the executors; no file is read.
+
+    ``path`` is the plain path to load; FILE_COLUMN has it as loaded rows name their file, with
+    blanks and non-ASCII letters encoded.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(source)
-        .select(F.col("path").alias(FILE_COLUMN))
+        .select("path", F.col("_metadata.file_path").alias(FILE_COLUMN))
     )
 
 
@@ -58,7 +62,7 @@ def copy_into(spark: SparkSession, target: str, source: str, fmt: str = "json",
         loaded = broadcast_if_small(existing.select(FILE_COLUMN).distinct(), LEDGER_BROADCAST_ROWS)
         candidates = candidates.join(loaded, FILE_COLUMN, "left_anti")
     # The new files' names (not their rows) come to the driver to plan the read.
-    new_files = [r[FILE_COLUMN] for r in candidates.collect()]
+    new_files = [r["path"] for r in candidates.select("path").collect()]
     if not new_files:
         return existing
     reader = spark.read.format(fmt).options(**(options or {}))

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pulpline.functions.parsing import json_array
+from pulpline.operators.weather import parse_payloads
 from pulpline.operators import items, quality, weather
 from pulpline.operators.orders import clean_orders, latest_orders, order_rules
 
@@ -104,3 +106,17 @@ def test_weather_latest_non_null(spark):
     assert latest[0]["rain"] == 0.5
     daily = weather.daily_temperature(weather.weather_from_responses(df)).first()
     assert daily["average_temperature"] == 11.0
+
+
+def test_only_whole_json_arrays_have_items(spark):
+    # deliberately broken texts, made up for the test
+    texts = ['[{"id":"a"},2]', '[{"id":"a"}] tail', "[1,2]]", "[1,2", "[]", "{}", None, '[1],[2]', '["~end~"]']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = {r["i"]: r["e"] for r in rows.select("i", json_array("t").alias("e")).collect()}
+    assert found == {0: ['{"id":"a"}', "2"], 1: None, 2: None, 3: None, 4: [], 5: None, 6: None, 7: None, 8: ["~end~"]}
+
+
+def test_truncated_weather_bodies_are_dropped(spark):
+    bodies = ['{"latitude":1.5,"hourly":{"time":[]}}', '{"latitude":1.5,"hourly":{"ti', "{}", "[]", None]
+    rows = spark.createDataFrame([(i, None, 200, b) for i, b in enumerate(bodies)], "fetch_id int, requested_at timestamp, status_code int, body string")
+    assert {r["fetch_id"] for r in parse_payloads(rows).collect()} == {0, 2}

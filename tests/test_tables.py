@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from pulpline.operators import tables as tbl
 from pulpline.session import fresh_path
+from pulpline.sources.copy_into import copy_into
 
 UTC = dt.timezone.utc
 COLS = "id string, name string, city string, country string"
-# Made-up stores for the tests.
-STORES = [("MEL01", "Melbourne", "Melbourne", "AUS"), ("MEL02", "Docklands", "Melbourne", None),
-          ("AKL01", "Auckland", "Auckland", "NZL"), ("AKL02", "Ponsonby", "Auckland", "NZL")]
-UPDATES = [("ADL01", "Adelaide", "Adelaide", "AUS"), ("ADL02", "Glenelg", "Adelaide", "AUS"),
-           ("AKL02", "Ponsonby", "Auckland City", "NZL")]
+# Made up for the tests: what happens to each row names it.
+STORES = [("kept", "K", "North", "AUS"), ("blank", "B", "North", None),
+          ("dropped", "D", "South", "NZL"), ("changed", "C", "South", "NZL")]
+UPDATES = [("added", "A", "East", "AUS"), ("added too", "A2", "East", "AUS"), ("changed", "C", "West", "NZL")]
 
 
 def as_set(df):
@@ -25,23 +25,23 @@ def as_set(df):
 
 def test_insert_update_delete(spark):
     df = spark.createDataFrame(STORES, COLS)
-    ins = tbl.insert_rows(df, [("SYD01", "Sydney")], ["id", "name"])
-    assert ("SYD01", "Sydney", None, None) in as_set(ins)
-    upd = tbl.update_where(df, {"country": F.lit("AUS"), "city": F.upper("city")}, F.col("id") == "MEL02")
-    assert ("MEL02", "Docklands", "MELBOURNE", "AUS") in as_set(upd)
+    ins = tbl.insert_rows(df, [("opened", "O")], ["id", "name"])
+    assert ("opened", "O", None, None) in as_set(ins)
+    upd = tbl.update_where(df, {"country": F.lit("AUS"), "city": F.upper("city")}, F.col("id") == "blank")
+    assert ("blank", "B", "NORTH", "AUS") in as_set(upd)
     # A NULL condition keeps the row.
     kept = tbl.delete_where(df, F.col("country") == "NZL")
-    assert {r[0] for r in kept.collect()} == {"MEL01", "MEL02"}
+    assert {r[0] for r in kept.collect()} == {"kept", "blank"}
 
 
 def test_merge_upsert_and_its_change_rows(spark):
     target = spark.createDataFrame(STORES, COLS)
     state, changes = tbl.merge_upsert(target, spark.createDataFrame(UPDATES, COLS), ["id"])
     assert state.count() == 6
-    assert ("AKL02", "Ponsonby", "Auckland City", "NZL") in as_set(state)
+    assert ("changed", "C", "West", "NZL") in as_set(state)
     kinds = sorted((r["id"], r["_change_type"]) for r in changes.collect())
-    assert kinds == [("ADL01", "insert"), ("ADL02", "insert"),
-                     ("AKL02", "update_postimage"), ("AKL02", "update_preimage")]
+    assert kinds == [("added", "insert"), ("added too", "insert"),
+                     ("changed", "update_postimage"), ("changed", "update_preimage")]
     # Repeating the merge changes no row.
     again, _ = tbl.merge_upsert(state, spark.createDataFrame(UPDATES, COLS), ["id"])
     assert as_set(again) == as_set(state)
@@ -57,9 +57,9 @@ def test_merge_rejects_repeated_or_null_keys(spark):
 
 def test_insert_only_merge(spark):
     target = spark.createDataFrame(STORES, COLS)
-    src = spark.createDataFrame([("MEL01", "Other", "X", "AUS"), ("NEW01", "New", "Y", None), ("NEW01", "New", "Y", None)], COLS)
+    src = spark.createDataFrame([("kept", "Other", "X", "AUS"), ("NEW01", "New", "Y", None), ("NEW01", "New", "Y", None)], COLS)
     out = tbl.merge_insert_only(target, src, ["id"])
-    assert out.count() == 5 and ("MEL01", "Melbourne", "Melbourne", "AUS") in as_set(out)
+    assert out.count() == 5 and ("kept", "K", "North", "AUS") in as_set(out)
     with pytest.raises(tbl.MergeConflict):
         tbl.merge_insert_only(target, spark.createDataFrame([("N2", "a", None, None), ("N2", "b", None, None)], COLS), ["id"])
 
@@ -67,12 +67,12 @@ def test_insert_only_merge(spark):
 def test_change_feed_applied_to_old_gives_new(spark):
     old = spark.createDataFrame(STORES, COLS)
     new = spark.createDataFrame(
-        [STORES[0], ("MEL02", "Docklands", "Melbourne", "AUS"), STORES[3], ("SYD01", "Sydney", "Sydney", "AUS")], COLS
+        [STORES[0], ("blank", "B", "North", "AUS"), STORES[3], ("opened", "O", "East", "AUS")], COLS
     )
     feed = tbl.change_feed(old, new, ["id"])
     rows = feed.collect()
     assert sorted((r["id"], r["_change_type"]) for r in rows) == [
-        ("AKL01", "delete"), ("MEL02", "update_postimage"), ("MEL02", "update_preimage"), ("SYD01", "insert")]
+        ("blank", "update_postimage"), ("blank", "update_preimage"), ("dropped", "delete"), ("opened", "insert")]
     state = {r[0]: tuple(r) for r in old.collect()}
     for r in rows:
         if r["_change_type"] in ("delete", "update_preimage"):
@@ -99,8 +99,8 @@ def test_versioned_table_history(spark):
     with pytest.raises(tbl.ReadOnlyTable):
         clone.merge(spark.createDataFrame(UPDATES, COLS), dt.datetime(2023, 3, 1, tzinfo=UTC))
     deep = t.deep_clone(0, fresh_path(spark, "deep"))
-    t.merge(spark.createDataFrame([("MEL01", "Moved", "Geelong", "AUS")], COLS), dt.datetime(2023, 3, 1, tzinfo=UTC))
-    assert clone.read().count() == 6 and ("MEL01", "Moved", "Geelong", "AUS") not in as_set(clone.read())
+    t.merge(spark.createDataFrame([("kept", "K", "West", "AUS")], COLS), dt.datetime(2023, 3, 1, tzinfo=UTC))
+    assert clone.read().count() == 6 and ("kept", "K", "West", "AUS") not in as_set(clone.read())
     assert deep.count() == 4
 
 
@@ -121,3 +121,13 @@ def test_not_null_enforcement(spark):
     with pytest.raises(tbl.NotNullViolation):
         tbl.enforce_not_null(df, ["id", "ts"])
     assert {r[0]: r[1] for r in tbl.enforce_not_null(df.filter("ts is not null"), ["id", "ts"]).collect()} == {"id": 0, "ts": 0}
+
+
+def test_copy_into_loads_each_file_once_whatever_its_name(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    for name in ("plain.json", "a b.json", "ü%1.json"):
+        (source / name).write_text('{"x": 1}\n')
+    for _ in range(2):
+        loaded = copy_into(spark, f"{tmp_path}/out", str(source))
+    assert loaded.count() == 3
