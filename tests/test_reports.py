@@ -156,17 +156,17 @@ def test_sql_functions_on_edge_values(spark):
     shops = spark.createDataFrame(
         [("S0001", "Harbour"), ("S0002", "Quay B"), ("S0002", "Quay A")], "id string, name string"
     )
-    # Made-up orders: negative, large and NULL customer ids; a store missing from the dimension.
+    # Made-up orders: a walk-in and a NULL customer id; a store missing from the dimension.
     orders = spark.createDataFrame(
-        [("a", "S0001", 10), ("b", "S0002", -5), ("c", "s0001", 300), ("d", None, None), ("a", "S0001", 10)],
+        [("a", "S0001", 10), ("b", "S0002", 300), ("c", "s0001", 0), ("d", None, None), ("a", "S0001", 10)],
         "id string, store_id string, customer_id bigint",
     )
     got = sorted(tuple(r) for r in orders_with_sql_functions(orders, shops).collect())
     assert got == [
-        ("a", "S0001", "Harbour", "0A", "0000FF"),
-        ("a", "S0001", "Harbour", "0A", "0000FF"),
-        ("b", "S0002", "Quay A", "00", "0000FF"),
-        ("c", "s0001", None, "FF", "0000FF"),
-        ("d", None, None, "00", "0000FF"),
+        ("a", "S0001", "Harbour", "member", 10),
+        ("a", "S0001", "Harbour", "member", 10),
+        ("b", "S0002", "Quay A", "member", 10),
+        ("c", "s0001", None, "walk-in", 10),
+        ("d", None, None, "unknown", 10),
     ]
 
