@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulpline.llm.batches import pieces
@@ -23,7 +23,7 @@ from pulpline.session import ship_code_with_tasks
 
 PASSAGE_BYTES = 50
 #: Length of the strings whose least hash is the key.
-KEY_BYTES = 16
+KEY_BYTES = 20
 #: Starts of passages that are worked on at a time in a very long text.
 BLOCK_STARTS = 1 << 20
 #: Bytes of text for each part of the key space, and the fewest parts.
@@ -200,6 +200,7 @@ def _shipped(docs: DataFrame, repeated_keys: np.ndarray, part_bits: int) -> Data
             new = np.concatenate([[True] * min(1, len(rest)), (np.diff(number[rest]) != 0) | (first[rest][1:] > stop[rest][:-1])]).astype(bool)
             stop[rest[new]] = stop[rest[np.concatenate([new[1:], [True] * min(1, len(rest))]).astype(bool)]]
             out = np.concatenate([np.flatnonzero(sent), rest[new]])
+            stop[sent] = 0  # a piece that travels tells its own length
             columns = [pa.array(x[out]) for x in (ids[number], text_keys[number], first, stop, part)]
             held = pa.array([blobs[i] for i in np.flatnonzero(sent)] + [None] * int(new.sum()), pa.binary())
             yield pa.RecordBatch.from_arrays([*columns, held], names=["doc_id", "text_key", "start", "stop", "part", "piece"])
@@ -218,11 +219,17 @@ def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _text_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """A hash that tells texts with the same id apart; 0 if no id repeats, which is cheaper to send about."""
+    again = docs.groupBy(F.col(f"`{id_col}`")).count().where("count > 1")
+    return F.lit(0) if again.isEmpty() else F.hash(F.col(f"`{text_col}`"))
+
+
+def repeated_runs(docs: DataFrame, text_key: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of bytes (`doc_id`, `text_key`, `start`, `stop`) that repeat a passage of a document with a smaller id."""
     ship_code_with_tasks()
     text = F.col(f"`{text_col}`")
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.hash(text).alias("text_key"), text.cast("binary").alias("data"))
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), text_key.alias("text_key"), text.cast("binary").alias("data"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     part_bits = max(FEWEST_PARTS, int(size // PART_BYTES)).bit_length() - 1
     return _shipped(rows, _repeated_keys(rows, part_bits), part_bits).groupBy("part").applyInArrow(_compared, RUNS)
@@ -238,9 +245,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A NULL text counts as empty. A document without an id comes after all others. Rows with the
     same id don't repeat each other. An empty table stays empty.
     """
-    runs = repeated_runs(docs, id_col, text_col).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    text_key = _text_key(docs, id_col, text_col)
+    runs = repeated_runs(docs, text_key, id_col, text_col).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
     text = F.col(f"`{text_col}`")
-    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.hash(text).alias("key"), text.cast("binary").alias("data"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), text_key.alias("key"), text.cast("binary").alias("data"))
     found = runs.select(F.col("doc_id").alias("run_id"), "text_key", "runs")
     joined = rows.join(found, (F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST_ID))) == F.col("run_id")) & (F.col("key") == F.col("text_key")), "left")
 
