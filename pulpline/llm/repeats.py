@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -219,6 +220,18 @@ def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """`rows` with compressed texts in `data`, as they meet their runs in a shuffle."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor()
+        for batch in pieces(batches):
+            data = [compressor.compress(t or b"") for t in batch.column("data").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(data, pa.binary())], names=batch.schema.names)
+
+    return rows.mapInArrow(pack, rows.schema)
+
+
 def _text_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     """A hash that tells texts with the same id apart; 0 if no id repeats, which is cheaper to send about."""
     again = docs.groupBy(F.col(f"`{id_col}`")).count().where("count > 1")
@@ -250,13 +263,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col(f"`{text_col}`")
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), text_key.alias("key"), text.cast("binary").alias("data"))
     found = runs.select(F.col("doc_id").alias("run_id"), "text_key", "runs")
-    joined = rows.join(found, (F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST_ID))) == F.col("run_id")) & (F.col("key") == F.col("text_key")), "left")
+    joined = _packed(rows).join(found, (F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST_ID))) == F.col("run_id")) & (F.col("key") == F.col("text_key")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompressor = zstandard.ZstdDecompressor()
         for batch in pieces(batches):
             out = {n: [] for n in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
             for data, own in zip(batch.column("data").to_pylist(), batch.column("runs").to_pylist(), strict=True):
-                data = data or b""
+                data = decompressor.decompress(data)
                 spans = _merged([(r["start"], r["stop"]) for r in own or []])
                 kept = b"".join(data[a:b] for a, b in zip([0, *[s[1] for s in spans]], [*[s[0] for s in spans], len(data)], strict=True))
                 for n, v in zip(out, (len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept), strict=True):
