@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulpline.session import broadcast_if_small
 
 
 def select_runs(runs: DataFrame, metric: str = "val_roc_auc") -> DataFrame:
@@ -101,12 +100,12 @@ def number_rows(df: DataFrame, order: list[Column], scratch: str, name: str = "r
     stored = spark.read.parquet(scratch)
     located = stored.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__idx"))
     sizes = stored.groupBy(F.col("_metadata.file_name").alias("__file")).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = broadcast_if_small(
+    # One row per file of the sort, so at most as many as there are shuffle partitions.
+    offsets = F.broadcast(
         sizes.select(
             "__file",
-            (F.sum("__n").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__off"),
-        ),
-        100_000,
+            (F.sum("__n").over(Window.orderBy(F.length("__file"), "__file").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__off"),
+        )
     )
     cols = [c for c in stored.columns]
     numbered = located.join(offsets, "__file").select(

@@ -1,8 +1,8 @@
 """Gold marts and store reports over silver orders, items, weather and stores.
 
 The store dimension is tiny and fixed, while orders are the bulk of the data and skewed (one
-store holds about a tenth of them).  Joins to the dimension are therefore broadcast behind
-a bounded size check, so the skewed fact side is never shuffled by store.  Every count is a
+store holds about a tenth of them).  Spark broadcasts the dimension while its size in bytes
+allows, so the skewed fact side is not shuffled by store.  Every count is a
 partial-then-final aggregation, so only per-group partials cross the network.
 """
 
@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulpline.functions.parsing import NZ_HOLIDAY_STORES, holiday_country, store_country_code
-from pulpline.session import broadcast_if_small
 
 STORE_GROUP_KEYS = ["store_id", "order_source", "order_state", "city", "country_code", "store_name"]
 
@@ -25,7 +24,7 @@ def stores_with_country(shops: DataFrame) -> DataFrame:
 
 
 def _orders_at_stores(orders: DataFrame, stores: DataFrame) -> DataFrame:
-    dim = broadcast_if_small(
+    dim = (
         stores.select(
             F.col("id").alias("__store"),
             "city",
@@ -150,14 +149,96 @@ def product_sales_current(items: DataFrame, history: DataFrame) -> DataFrame:
     ).select("product_id", "current_name", "items", "revenue")
 
 
+def product_sales_by_day(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Items and revenue per product and day, under the name the product had at the time of sale.
+
+    Items without a product version valid at that time stay, without a name. Items are summed per
+    product and sale time before the join, so a product that sells much is not one large task.
+    """
+    sold = items.groupBy("product_id", "sale_ts").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("product_cost").alias("cost")
+    )
+    versions = history.select(F.col("id").alias("__pid"), F.col("name").alias("product_name"), "start_date", "end_date")
+    valid = (F.col("start_date") <= F.col("sale_ts")) & (F.col("end_date").isNull() | (F.col("sale_ts") < F.col("end_date")))
+    named = sold.join(versions, (F.col("product_id") == F.col("__pid")) & valid, "left")
+    return named.groupBy("product_id", F.date_trunc("day", "sale_ts").alias("day"), "product_name").agg(
+        F.sum("n").alias("items"), F.sum("cost").alias("revenue")
+    )
+
+
+def member_retention(orders: DataFrame) -> DataFrame:
+    """Loyalty customers by month of first order, and the share that orders in each later month."""
+    months = (
+        orders.where(F.col("customer_id") != 0)
+        .select("customer_id", F.trunc("ts", "month").alias("month"))
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    active = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", later.alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def products_bought_together(items: DataFrame, min_support: float) -> DataFrame:
+    """Pairs of products that share at least `min_support` of all baskets, with confidence and lift.
+
+    A product in fewer baskets than that can be in no such pair, so it goes before pairs are made;
+    at most 1 / `min_support` times the mean basket size products remain, however many are sold.
+    """
+    baskets = (
+        items.where(F.col("product_id").isNotNull())
+        .groupBy("sale_id")
+        .agg(F.collect_set("product_id").alias("products"))
+    )
+    total = baskets.count()
+    single = (
+        baskets.select(F.explode("products").alias("product"))
+        .groupBy("product")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") / F.lit(total) >= min_support)
+    )
+    kept = (
+        baskets.select("sale_id", F.explode("products").alias("product"))
+        .join(single.select("product"), "product", "left_semi")
+        .groupBy("sale_id")
+        .agg(F.array_sort(F.collect_list("product")).alias("products"))
+    )
+    pairs = (
+        kept.select(F.posexplode("products").alias("at", "product_a"), "products")
+        .select("product_a", F.explode(F.expr("slice(products, at + 2, size(products))")).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    a = single.select(F.col("product").alias("product_a"), F.col("n").alias("n_a"))
+    b = single.select(F.col("product").alias("product_b"), F.col("n").alias("n_b"))
+    return (
+        pairs.join(a, "product_a").join(b, "product_b")
+        .where(F.col("baskets") / F.lit(total) >= min_support)
+        .select(
+            "product_a",
+            "product_b",
+            "baskets",
+            (F.col("baskets") / F.lit(total)).alias("support"),
+            (F.col("baskets") / F.col("n_a")).alias("confidence_a_b"),
+            (F.col("baskets") / F.col("n_b")).alias("confidence_b_a"),
+            (F.col("baskets") / F.col("n_a") * F.lit(total) / F.col("n_b")).alias("lift"),
+        )
+    )
+
+
 def busy_period_flags(orders: DataFrame, holidays: DataFrame) -> DataFrame:
     """Flag each order placed in a busy trading period.
 
     Hours 11, 12, 16 and 17 are always busy; on weekends, in December to February and on the
     store country's holidays, hours 10-14 and 16-19 are.  The holiday calendar is a small
-    fixed table, broadcast after a size check.
+    fixed table.
     """
-    cal = broadcast_if_small(
+    cal = (
         holidays.select(
             F.col("country").alias("__hc"), F.col("holiday_date").alias("__hd")
         ).distinct()

@@ -100,12 +100,12 @@ def query_parquet_export(spark: SparkSession, tables: str, n_files: int = 3) ->
     return files.sink_parquet(first, lake_path(spark, "exports", "members_batch1"), n_files)
 
 
-def orders_sorted_by_day(spark: SparkSession, tables: str, n_files: int = 8) -> DataFrame:
+def orders_sorted_by_day(spark: SparkSession, tables: str) -> DataFrame:
     orders = read_table(spark, tables, "pos_orders").withColumn(
         "ts_date", F.to_date(parse_ts("ts", ORDER_TS_FORMAT))
     )
     return files.write_range_sorted(
-        orders, lake_path(spark, "layout", "orders_by_day"), F.col("ts_date").asc_nulls_last(), n_files
+        orders, lake_path(spark, "layout", "orders_by_day"), F.col("ts_date").asc_nulls_last(), F.xxhash64("id", "ts")
     )
 
 

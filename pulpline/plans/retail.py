@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulpline.operators import cdc, items as items_ops, quality, sales, weather
-from pulpline.operators.orders import SILVER_ORDER_COLUMNS, clean_orders, latest_orders, order_rules
+from pulpline.functions.parsing import parse_ts
+from pulpline.operators import cdc, items as items_ops, sales, weather
+from pulpline.operators.orders import SILVER_ORDER_COLUMNS, clean_orders, latest_orders
 from pulpline.session import lake_path, read_table, write_table
-
-PRODUCT_KEYS = ["id"]
-PRODUCT_VALUES = ["name", "ingredients"]
+from pulpline.streaming import silver
+from pulpline.streaming.incremental import read_batches
+from pulpline.streaming.silver import PRODUCT_KEYS, PRODUCT_VALUES
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -85,6 +86,18 @@ def product_sales_current(spark: SparkSession, tables: str) -> DataFrame:
     return sales.product_sales_current(silver_items_from(spark, tables), product_history_from(spark, tables))
 
 
+def product_sales_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return sales.product_sales_by_day(silver_items_from(spark, tables), product_history_from(spark, tables))
+
+
+def member_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return sales.member_retention(silver_orders_from(spark, tables))
+
+
+def products_bought_together(spark: SparkSession, tables: str, min_support: float = 0.001) -> DataFrame:
+    return sales.products_bought_together(silver_items_from(spark, tables), min_support)
+
+
 def popular_combinations(spark: SparkSession, tables: str) -> DataFrame:
     return items_ops.popular_combinations(silver_items_from(spark, tables), 10)
 
@@ -106,7 +119,14 @@ def cancellation_alert(spark: SparkSession, tables: str, threshold: int = 20) ->
 
 def recent_store_orders(spark: SparkSession, tables: str, store: str = "BRK01",
                         now: dt.datetime = dt.datetime(2023, 6, 30, 12, 0, 0), days: int = 7) -> DataFrame:
-    return sales.recent_store_orders(spark, silver_orders_from(spark, tables), store, now, days)
+    """Orders of one store since midnight `days` before `now`.
+
+    Older versions go before the latest are picked: a version past the cut-off beats them anyway.
+    """
+    since = dt.datetime.combine(now.date() - dt.timedelta(days=days), dt.time())
+    recent = raw(spark, tables, "pos_orders").where(parse_ts("ts") >= F.lit(since.isoformat(sep=" ")).cast("timestamp"))
+    latest = latest_orders(clean_orders(recent, keep=("landed_at",)))
+    return sales.recent_store_orders(spark, latest, store, now, days)
 
 
 def busy_period_flags(spark: SparkSession, tables: str) -> DataFrame:
@@ -136,58 +156,40 @@ def shop_country_counts(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def _log_rules(spark: SparkSession, dataset: str, table: DataFrame, rules) -> None:
-    """Count the rules over a just-written table and append them to the quality log."""
-    quality.log_rule_counts(
-        spark, lake_path(spark, "quality_log"), spark.sparkContext.applicationId, dataset,
-        quality.rule_counts(table, rules),
-    )
-
-
 def silver_orders_clean(spark: SparkSession, tables: str) -> DataFrame:
     """Silver orders with both order rules counted and logged; no row is dropped."""
-    clean = clean_orders(raw(spark, tables, "pos_orders")).select(*SILVER_ORDER_COLUMNS)
-    out = write_table(clean, lake_path(spark, "silver", "silver_orders_clean"))
-    _log_rules(spark, "silver_orders_clean", out, order_rules())
-    return out
+    return read_batches(spark, silver.clean_order_table(spark, tables)).select(*SILVER_ORDER_COLUMNS)
 
 
 def silver_orders_latest(spark: SparkSession, tables: str) -> DataFrame:
-    return silver_orders_from(spark, tables).select(*SILVER_ORDER_COLUMNS)
+    return silver.orders(spark, tables).select(*SILVER_ORDER_COLUMNS)
 
 
 def silver_order_items(spark: SparkSession, tables: str) -> DataFrame:
-    """Item candidates written as the clean table (rule counted there), then the latest items.
+    """Item candidates streamed into the clean table (rule counted there), then the latest items.
 
     The latest items are picked on order versions rather than on the written candidates, so
     no per-item row crosses a shuffle.
     """
-    clean = clean_orders(raw(spark, tables, "pos_orders"), keep=("landed_at",))
-    candidates = write_table(
-        items_ops.explode_sale_items(clean, keep=("landed_at",)).select(*items_ops.ITEM_COLUMNS, "landed_at"),
-        lake_path(spark, "silver", "silver_order_items_clean"),
-    )
-    _log_rules(spark, "silver_order_items_clean", candidates, items_ops.item_rules())
-    latest = items_ops.latest_items_by_version(clean, "landed_at")
-    return write_table(latest, lake_path(spark, "silver", "silver_order_items"))
+    silver.item_table(spark, tables)
+    return write_table(silver_items_from(spark, tables), lake_path(spark, "silver", "silver_order_items"))
 
 
-def shop_rules() -> list[quality.Rule]:
-    return [quality.Rule("store id has 5 characters", F.length("id") == 5)]
+def item_quality_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Items that passed and failed each item rule, read back from the counts the item stream stores."""
+    return silver.rule_totals(spark, silver.item_table(spark, tables))
 
 
 def silver_shops(spark: SparkSession, tables: str) -> DataFrame:
-    out = write_table(stores_from(spark, tables), lake_path(spark, "silver", "silver_shops"))
-    _log_rules(spark, "silver_shops", out, shop_rules())
-    return out
+    return silver.stores(spark, tables)
 
 
 def silver_products_history(spark: SparkSession, tables: str) -> DataFrame:
-    return product_history_from(spark, tables)
+    return silver.products(spark, tables)
 
 
 def silver_weather_latest(spark: SparkSession, tables: str) -> DataFrame:
-    return weather.weather_from_responses(raw(spark, tables, "weather_responses"))
+    return silver.hourly_weather(spark, tables)
 
 
 def weather_payload_ingest(spark: SparkSession, tables: str) -> DataFrame:

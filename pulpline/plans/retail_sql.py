@@ -292,3 +292,38 @@ worst AS (
 )
 SELECT * FROM best UNION ALL SELECT * FROM worst
 """
+
+ITEM_QUALITY_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE}
+SELECT 'custom juice has ingredients' AS name,
+       count(*) - count(*) FILTER (product_id = 'Custom' AND product_ingredients IS NULL) AS passed_records,
+       count(*) FILTER (product_id = 'Custom' AND product_ingredients IS NULL) AS failed_records
+FROM item_candidates
+"""
+
+MEMBER_RETENTION_SQL = f"""
+WITH {ORDERS_CTE},
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', ts) AS DATE) AS m FROM latest_orders WHERE customer_id <> 0),
+cohorts AS (SELECT customer_id, min(m) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_later,
+       count(*) AS active_customers, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY 1, 2
+"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE},
+lines AS (SELECT DISTINCT sale_id, product_id AS p FROM latest_items WHERE product_id IS NOT NULL),
+totals AS (SELECT count(DISTINCT sale_id) AS total FROM lines),
+singles AS (SELECT p, count(*) AS n FROM lines GROUP BY 1),
+pairs AS (
+  SELECT a.p AS product_a, b.p AS product_b, count(*) AS baskets
+  FROM lines a JOIN lines b ON a.sale_id = b.sale_id AND a.p < b.p GROUP BY 1, 2
+)
+SELECT product_a, product_b, baskets, baskets / total AS support,
+       baskets / a.n AS confidence_a_b, baskets / b.n AS confidence_b_a,
+       (baskets / total) / ((a.n / total) * (b.n / total)) AS lift
+FROM pairs JOIN singles a ON a.p = product_a JOIN singles b ON b.p = product_b, totals
+WHERE baskets / total >= 0.001
+"""

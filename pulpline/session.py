@@ -10,10 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that joins ship to every task instead of shuffling the facts.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -64,18 +60,6 @@ def ship_code_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["pulpline"])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the side holds at most ``max_rows`` rows.
-
-    The proof is a bounded count (``limit(max_rows + 1)``), so it never scans more than the
-    bound.  Beyond it the plain DataFrame is returned and Spark plans a shuffle join, which
-    AQE may still turn into a broadcast or split for skew at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def write_table(df: DataFrame, path: str, n_files: int | None = None) -> DataFrame:
     """Overwrite a Parquet table at ``path`` and return it read back from storage."""
     out = df if n_files is None else df.repartition(n_files)

@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulpline.session import broadcast_if_small
 
 FILE_COLUMN = "source_file"
-LEDGER_BROADCAST_ROWS = 5_000_000
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame | None:
@@ -59,7 +57,7 @@ def copy_into(spark: SparkSession, target: str, source: str, fmt: str = "json",
     candidates = list_files(spark, source)
     existing = read_target(spark, target)
     if existing is not None:
-        loaded = broadcast_if_small(existing.select(FILE_COLUMN).distinct(), LEDGER_BROADCAST_ROWS)
+        loaded = existing.select(FILE_COLUMN).distinct()
         candidates = candidates.join(loaded, FILE_COLUMN, "left_anti")
     # The new files' names (not their rows) come to the driver to plan the read.
     new_files = [r["path"] for r in candidates.select("path").collect()]

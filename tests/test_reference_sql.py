@@ -24,6 +24,9 @@ CASES = {
     "silver_orders_clean": (retail.silver_orders_clean, retail_sql.SILVER_ORDERS_CLEAN_SQL),
     "silver_orders_latest": (retail.silver_orders_latest, retail_sql.SILVER_ORDERS_LATEST_SQL),
     "silver_order_items": (retail.silver_order_items, retail_sql.SILVER_ORDER_ITEMS_SQL),
+    "item_quality_counts": (retail.item_quality_counts, retail_sql.ITEM_QUALITY_SQL),
+    "member_retention": (retail.member_retention, retail_sql.MEMBER_RETENTION_SQL),
+    "products_bought_together": (retail.products_bought_together, retail_sql.BOUGHT_TOGETHER_SQL),
     "silver_shops": (retail.silver_shops, retail_sql.SILVER_SHOPS_SQL),
     "silver_weather_latest": (retail.silver_weather_latest, retail_sql.SILVER_WEATHER_LATEST_SQL),
     "weather_payloads": (retail.weather_payload_ingest, retail_sql.WEATHER_PAYLOADS_SQL),

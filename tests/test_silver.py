@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pulpline.functions.parsing import json_array
 from pulpline.operators.weather import parse_payloads
-from pulpline.operators import items, quality, weather
+from pulpline.operators import items, quality, sales, weather
 from pulpline.operators.orders import clean_orders, latest_orders, order_rules
+from pulpline.plans import retail
 
 RAW = "id string, store_id string, ts string, state string, customer_id bigint, order_source string, sale_items string, landed_at timestamp"
 T0 = dt.datetime(2023, 1, 1, 9, 0)
@@ -120,3 +121,35 @@ def test_truncated_weather_bodies_are_dropped(spark):
     bodies = ['{"latitude":1.5,"hourly":{"time":[]}}', '{"latitude":1.5,"hourly":{"ti', "{}", "[]", None]
     rows = spark.createDataFrame([(i, None, 200, b) for i, b in enumerate(bodies)], "fetch_id int, requested_at timestamp, status_code int, body string")
     assert {r["fetch_id"] for r in parse_payloads(rows).collect()} == {0, 2}
+
+
+def test_streamed_tables_read_only_new_files(spark, tmp_path):
+    """A second delivery is merged in, and what the first one wrote stays as it is."""
+    # Made-up orders: o1 is sent again with a later time, o2 with an earlier one.
+    cols = "id string, ts string, store_id string, customer_id long, order_source string, state string, sale_items string, landed_at timestamp"
+    first = [("o1", "2023-01-01 10:00:00", "BRK01", 5, "app", "PENDING", '[{"id":"A"}]', None), ("o2", "2023-01-02 10:00:00", "BRK01", 5, "app", "COMPLETED", '[{"id":"Custom"}]', None)]
+    second = [("o1", "2023-01-01 11:00:00", "BRK01", 5, "app", "COMPLETED", "[1,2", None), ("o2", "2023-01-01 10:00:00", "BRK01", 5, "app", "PENDING", None, None)]
+    raw = str(tmp_path / "pos_orders.parquet")
+    states, counts = [], []
+    for rows in (first, second, []):
+        if rows:
+            spark.createDataFrame(rows, cols).coalesce(1).write.mode("append").parquet(raw)
+        states.append({r["id"]: r["order_state"] for r in retail.silver_orders_latest(spark, str(tmp_path)).collect()})
+        counts.append([tuple(r) for r in retail.item_quality_counts(spark, str(tmp_path)).collect()])
+    assert states == [{"o1": "PENDING", "o2": "COMPLETED"}, *[{"o1": "COMPLETED", "o2": "COMPLETED"}] * 2]
+    assert counts == [[("custom juice has ingredients", 1, 1)]] * 3
+
+
+def test_products_sold_under_the_name_of_the_day(spark):
+    at = dt.datetime
+    # Made-up sales: before the launch, under both names on the day of the change, and of no product.
+    items = spark.createDataFrame(
+        [("A", at(2023, 1, 1, 8), 1.0), ("A", at(2023, 1, 2, 8), 2.0), ("A", at(2023, 1, 2, 12), None), ("A", at(2023, 1, 2, 13), 4.0), (None, at(2023, 1, 2, 13), None)],
+        "product_id string, sale_ts timestamp, product_cost double",
+    )
+    history = spark.createDataFrame(
+        [("A", "old", at(2023, 1, 1, 9), at(2023, 1, 2, 12)), ("A", "new", at(2023, 1, 2, 12), None)],
+        "id string, name string, start_date timestamp, end_date timestamp",
+    )
+    got = {(r["product_id"], r["day"].day, r["product_name"]): (r["items"], r["revenue"]) for r in sales.product_sales_by_day(items, history).collect()}
+    assert got == {("A", 1, None): (1, 1.0), ("A", 2, "old"): (1, 2.0), ("A", 2, "new"): (2, 4.0), (None, 2, None): (1, None)}
