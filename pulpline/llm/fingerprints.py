@@ -20,6 +20,8 @@ ANCHORS = (
 ).split()
 #: Content words in a chain.
 CHAIN_WORDS = 2
+#: Words after an anchor that start no chain of their own.
+STRETCH_WORDS = 8
 #: Hexadecimal digits of one chain in a fingerprint.
 CHAIN_DIGITS = 8
 #: Rows of a range of ids in which neighbours are looked up, and the most ranges there are.
@@ -30,8 +32,9 @@ MOST_RANGES = 10_000
 def chains(text: Column) -> Column:
     """Sorted distinct 32-bit hashes of the text's chains.
 
-    A chain is an anchor with the next CHAIN_WORDS other words, as many as there are. A text
-    without anchors has a chain at each word; NULL and texts without words have none.
+    A chain is an anchor with the next CHAIN_WORDS other words, as many as there are. A word with
+    no anchor among itself and the STRETCH_WORDS words before it starts a chain too. So whether a
+    passage has a chain depends only on the words around it. NULL and texts without words have none.
     """
 
     def of_words(words: Column) -> Column:
@@ -44,8 +47,15 @@ def chains(text: Column) -> Column:
     def of_parts(p: Column) -> Column:
         # the j-th anchor, at place i, has i - j content words before it
         anchored = F.transform(p["places"], lambda i, j: F.hash(F.get(p["words"], i), *[F.get(p["content"], i - j + n) for n in range(CHAIN_WORDS)]))
-        plain = F.transform(p["words"], lambda w, i: F.hash(w, *[F.get(p["words"], i + 1 + n) for n in range(CHAIN_WORDS)]))
-        return F.array_sort(F.array_distinct(F.when(F.size(p["places"]) > 0, anchored).otherwise(plain)))
+
+        def far_from_anchors(end: Column, j: Column) -> Column:
+            """Places among the content words of those before the j-th anchor that are far behind the one before."""
+            first = F.when(j == 0, 0).otherwise(F.get(p["places"], j - 1) + 1 + STRETCH_WORDS)
+            return F.when(first < end, F.sequence(first - j, end - 1 - j)).otherwise(F.array().cast("array<int>"))
+
+        stretches = F.flatten(F.transform(F.concat(p["places"], F.array(F.size(p["words"]))), far_from_anchors))
+        plain = F.transform(stretches, lambda i: F.hash(*[F.get(p["content"], i + n) for n in range(CHAIN_WORDS + 1)]))
+        return F.array_sort(F.array_distinct(F.concat(anchored, plain)))
 
     return let(letter_words(text), of_words)
 

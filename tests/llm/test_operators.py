@@ -142,6 +142,14 @@ def test_edited_fingerprints(docs):
     assert 0.2 < found[4]["near_edited"] < 0.8 and found[12]["near_next"] < 0.1 and found[5]["fingerprint"] == ""
 
 
+def test_unchanged_passages_keep_their_chains(spark):
+    plain = " ".join(random.Random(7).choices(WORDS, k=200))
+    after = "the " + prose(100, 8)
+    df = spark.createDataFrame([(plain, plain + " " + after)], "a string, b string")
+    a, b = (set(x) for x in df.select(fingerprints.chains(F.col("a")), fingerprints.chains(F.col("b"))).first())
+    assert len(a) > 180 and len(a - b) <= fingerprints.CHAIN_WORDS
+
+
 def test_repeats_equal_a_scan_of_all_passages(spark, docs):
     rows = docs.unionAll(docs.where("doc_id = 12"))
     first, found = {}, by_id(repeats.remove_repeats(rows))
