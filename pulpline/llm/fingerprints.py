@@ -6,10 +6,14 @@ how much text two documents share.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulpline.llm.expressions import let, letter_words
+from pulpline.llm.components import smallest_reachable
+from pulpline.llm.expressions import let, letter_words, small
+from pulpline.session import ensure_checkpoint_dir
 
 #: Frequent words of English, French, German and Spanish that anchor chains.
 ANCHORS = (
@@ -24,6 +28,13 @@ CHAIN_WORDS = 2
 STRETCH_WORDS = 8
 #: Hexadecimal digits of one chain in a fingerprint.
 CHAIN_DIGITS = 8
+#: Likeness from which two documents are near copies.
+NEAR = 0.8
+#: Documents in which chains are counted to tell frequent from rare ones, how many of them hold a
+#: frequent chain, and the most frequent chains told apart. These only change how fast copies are found.
+COUNTED_ROWS = 10_000
+FREQUENT_ROWS = 10
+MOST_FREQUENT = 2000
 #: Rows of a range of ids in which neighbours are looked up, and the most ranges there are.
 RANGE_ROWS = 2000
 MOST_RANGES = 10_000
@@ -76,7 +87,7 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
         return common / (F.size(a) + F.size(b) - common)
 
     compared = let(F.size(F.array_intersect(a, b)).cast("double"), share)
-    return F.when(large == 0, 1.0).when((small == 0) | (small < large * least), 0.0).otherwise(compared)
+    return F.when(large == 0, 1.0).when((small == 0) | (small < large * least - 1e-9), 0.0).otherwise(compared)
 
 
 def _in_ranges(docs: DataFrame) -> DataFrame:
@@ -130,3 +141,75 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         likeness(F.col("own"), F.col("edited.chains")).alias("near_edited"),
         likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
+
+
+def _frequent(sets: DataFrame) -> list[int]:
+    """Chains that many sets hold, rarer ones first, by a count over some of the sets."""
+    some = sets.orderBy("node").limit(COUNTED_ROWS)
+    counts = some.select(F.explode("chains").alias("chain")).groupBy("chain").count().where(F.col("count") >= FREQUENT_ROWS)
+    return [r["chain"] for r in counts.orderBy(F.desc("count"), "chain").limit(MOST_FREQUENT).collect()][::-1]
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (`node`, `other`) with their `near`, the likeness of their sets, 0 where sizes rule out `least`."""
+    own = sets.select("node", "chains")
+    others = sets.select(F.col("node").alias("other"), F.col("chains").alias("others"))
+    return pairs.join(own, "node").join(others, "other").select("node", "other", likeness(F.col("chains"), F.col("others"), least).alias("near"))
+
+
+def _links(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (`node`, `other`) that connect all sets (`node`, `chains`) with a likeness of `least` or more.
+
+    Such sets have sizes in the same range or in neighbouring ones. With chains in one order
+    for all sets, rare ones first, they also share one of their first chains: those that are left
+    when the smallest possible overlap, less one, is taken off the end. Sets that share such a chain
+    are compared with the most central one among them, then with each other where still apart, unless
+    their distances to it rule a link out (the Jaccard distance obeys the triangle inequality).
+    """
+    n, frequent = F.size("chains"), F.lit(_frequent(sets) or [0]).cast("array<int>")
+    in_order = F.concat(F.array_except("chains", frequent), F.array_intersect(frequent, F.col("chains")))
+    first = F.slice(in_order, F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))
+    size_range = F.floor(F.log(n) / -math.log(least) + 1e-9).cast("int")
+    placed = sets.select("node", size_range.alias("range"), F.explode(first).alias("chain"))
+    crowds = placed.groupBy("chain").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = placed.join(crowds, "chain").select("node", "crowd", "chain", F.explode(F.array("range", F.col("range") + 1)).alias("range")).checkpoint()
+    central = shared.groupBy("node").agg(F.sum("crowd").alias("met"))
+    hubs = shared.join(central, "node").groupBy("chain", "range").agg(F.max(F.struct("met", "node"))["node"].alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    spokes = shared.join(hubs, ["chain", "range"]).select("chain", "range", "node", "hub").checkpoint()
+    measured = _alike(spokes.where("node != hub").select("node", F.col("hub").alias("other")).distinct(), sets, 0.0).checkpoint()
+    by_hub = measured.where(F.col("near") >= least).select("node", "other")
+
+    parts = smallest_reachable(by_hub, spokes.select("node", F.col("node").alias("value")).distinct()).checkpoint()
+    hub_parts = parts.select(F.col("node").alias("hub"), F.col("value").alias("hub_part"))
+    distance = measured.select("node", F.col("other").alias("hub"), (1 - F.col("near")).alias("distance"))
+    members = spokes.join(parts.withColumnRenamed("value", "part"), "node").join(hub_parts, "hub").join(sets.select("node", n.alias("n")), "node")
+    members = members.join(distance, ["node", "hub"], "left").fillna(0.0, ["distance"]).checkpoint()
+    a, b = members.where("part != hub_part").alias("a"), members.where("node != hub").alias("b")
+    may_link = (
+        (F.col("a.chain") == F.col("b.chain"))
+        & (F.col("a.range") == F.col("b.range"))
+        & (F.col("a.part") != F.col("b.part"))
+        & ((F.col("b.part") == F.col("b.hub_part")) | (F.col("a.node") < F.col("b.node")))
+        & (F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - least + 1e-9)
+        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * least - 1e-9)
+    )
+    others = a.join(b, may_link).select("a.node", F.col("b.node").alias("other")).distinct().checkpoint()
+    return by_hub.unionAll(_alike(others, sets, least).where(F.col("near") >= least).select("node", "other"))
+
+
+def add_groups(found: DataFrame, docs: DataFrame, least: float = NEAR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`found` (`doc_id`, `fingerprint`, ...) with `group_id`, the smallest id among a document's near copies.
+
+    Documents of `docs` whose chain sets have a likeness of at least `least` are linked, wherever
+    they stand, and links of links make one group. A document without near copies or without
+    chains has its own id. A NULL id is no group's id unless no member has another.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    own = docs.select(F.col(f"`{id_col}`").alias("doc_id"), chains(F.col(f"`{text_col}`")).alias("chains")).where(F.size("chains") > 0)
+    sets = own.groupBy(F.xxhash64(as_text(F.col("chains"))).alias("node")).agg(F.min("doc_id").alias("value"), F.count("*").alias("copies"), F.any_value("chains").alias("chains")).checkpoint()
+    links = _links(sets.select("node", "chains"), least).checkpoint()
+    linked = links.select("node").unionAll(links.select("other")).distinct()
+    several = sets.where("copies > 1").select("node", "value").unionAll(sets.where("copies = 1").join(linked, "node", "left_semi").select("node", "value"))
+    groups = smallest_reachable(links, several).select(F.col("node").alias("group node"), F.col("value").alias("group_id")).checkpoint()
+    joined = found.join(small(groups), F.xxhash64("fingerprint") == F.col("group node"), "left")
+    return joined.select(*found.columns, F.when(F.col("group node").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"))

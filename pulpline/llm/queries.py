@@ -44,8 +44,9 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprint of each document, and its likeness to an edited version and to the next document."""
-    return fingerprints.compare_with_edits(_table(spark, tables, "documents"))
+    """Fingerprint of each document, and its likeness to an edited version and to the next document, and its group of near copies."""
+    docs = _table(spark, tables, "documents")
+    return fingerprints.add_groups(fingerprints.compare_with_edits(docs), docs)
 
 
 def domain_scores(spark: SparkSession, tables: str) -> DataFrame:

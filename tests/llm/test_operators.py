@@ -142,6 +142,20 @@ def test_edited_fingerprints(docs):
     assert 0.2 < found[4]["near_edited"] < 0.8 and found[12]["near_next"] < 0.1 and found[5]["fingerprint"] == ""
 
 
+def test_near_copies_are_grouped_wherever_they_stand(spark):
+    rows, docs = near_copies(spark)
+    sets = [set(r["c"]) for r in docs.select(fingerprints.chains(F.col("text")).alias("c")).collect()]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                group = [group[b] if g == group[a] else g for g in group]
+    smallest = {g: min((rows[i][0] for i in range(len(rows)) if group[i] == g and rows[i][0] is not None), default=None) for g in group}
+    found = fingerprints.add_groups(fingerprints.compare_with_edits(docs), docs)
+    assert Counter((r["doc_id"], r["group_id"]) for r in found.collect()) == Counter((r[0], smallest[g]) for r, g in zip(rows, group, strict=True))
+    assert 3 < len(set(smallest.values())) < len(rows) / 2
+
+
 def test_unchanged_passages_keep_their_chains(spark):
     plain = " ".join(random.Random(7).choices(WORDS, k=200))
     after = "the " + prose(100, 8)
