@@ -1,8 +1,8 @@
 """Cross-entropy difference: how much likelier a text is under a model of wanted text than of all text.
 
-Two word-bigram models, one of target documents and one of the whole corpus, share a vocabulary
-of hashed words. Their counts live in tables of fixed size, so a model needs the same memory for
-any corpus; words or pairs that fall into the same slot share their counts.
+Two word-bigram models, one of target documents and one of the whole corpus, count every word and
+every pair of words. The counts are a table spread over the cluster by key. Texts are scored in
+blocks: each block asks for the counts of its own keys, so no task holds a whole model.
 """
 
 from __future__ import annotations
@@ -12,52 +12,99 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pulpline.llm.batches import pieces
-from pulpline.llm.hashing import word_hashes
-from pulpline.session import ship_code_with_tasks
-
-#: Slots of words and of word pairs.
-WORD_SLOTS = 1 << 18
-PAIR_SLOTS = 1 << 20
+from pulpline.llm.expressions import small
+from pulpline.llm.hashing import mixed, word_hashes
+from pulpline.session import ensure_checkpoint_dir, ship_code_with_tasks
+
+#: Bytes of text for each block of texts and each part of the key space.
+BLOCK_BYTES = 4_000_000
+#: Words and pairs that a task gathers before it passes their counts on.
+KEYS_HELD = 1_000_000
 #: Target documents that the target model is made of, at most; the corpus model counts every document.
 TARGET_ROWS = 20_000
 #: Count given to a word beforehand, and weight of the word model within the pair model.
 WORD_PRIOR = 0.05
 PAIR_PRIOR = 2.0
+#: Stands before a text's first word.
+START = np.uint64(0)
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Counts by slot, words before pairs; those of the corpus are scaled to the size of the target."""
+    """Both models' counts (`part`, `keys`, `counts`), and what they add up to.
+
+    A part has the keys with the same first `part_bits` bits, in order, and for each its count in
+    target documents and in all.
+    """
+
+    counts: DataFrame
+    part_bits: int
+    target_words: int
+    corpus_words: int
+    vocabulary: int
 
-    target: np.ndarray
-    corpus: np.ndarray
-    scale: float
 
+def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words of the texts: text number, key of the word, and key of the pair with the word before.
 
-def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all words of the texts: text number, slot of the word, of the word before, and of the pair."""
+    Keys are hashes, even for words and odd for pairs.
+    """
     words = [word_hashes(t) for t in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     number = np.repeat(np.arange(len(words)), sizes)
-    hashes = np.concatenate([np.zeros(0, np.uint64), *words])
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0  # nothing stands before a text's first word
-    pair = (hashes ^ (before * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    slot = lambda h, n: (h >> np.uint64(64 - n.bit_length() + 1)).astype(np.int64)
-    return number, slot(hashes, WORD_SLOTS), slot(before, WORD_SLOTS), WORD_SLOTS + slot(pair, PAIR_SLOTS)
+    word = np.concatenate([np.zeros(0, np.uint64), *words]) & ~np.uint64(1)
+    before = np.empty_like(word)
+    before[1:] = word[:-1]
+    before[_firsts(number)] = START
+    return number, word, mixed(word + mixed(before + np.uint64(1))) | np.uint64(1)
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Places where a run of equal values begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]]))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    order = np.argsort(keys)
+    keys, first = keys[order], _firsts(keys[order])
+    return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(first) else counts[:0]
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor().compress(np.ascontiguousarray(counts.T).tobytes())
+
+
+def _unpacked(blobs: list[bytes]) -> np.ndarray:
+    """Counts of target and corpus, a row per key."""
+    tables = [np.frombuffer(zstandard.ZstdDecompressor().decompress(b), np.int64).reshape(2, -1).T for b in blobs]
+    return np.concatenate([np.zeros((0, 2), np.int64), *tables])
 
 
-def _flagged(docs: DataFrame, target_ids: DataFrame, id_col: str, text_col: str, others: list[str]) -> DataFrame:
-    """`docs` with `is target`, by a join with at most TARGET_ROWS ids."""
+def _by_part(keys: np.ndarray, part_bits: int) -> Iterator[tuple[int, slice]]:
+    """Each part that occurs among ordered keys, and where its keys are."""
+    part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
+    first = _firsts(part)
+    for a, b in zip(first.tolist(), [*first[1:].tolist(), len(keys)]):
+        yield int(part[a]), slice(a, b)
+
+
+def _blocks(docs: DataFrame, text_col: str) -> int:
+    """Blocks that the texts fill."""
+    return (docs.agg(F.sum(F.octet_length(F.col(f"`{text_col}`")))).first()[0] or 0) // BLOCK_BYTES + 1
+
+
+def _flagged(docs: DataFrame, target_ids: DataFrame, id_col: str, text_col: str, others: list) -> DataFrame:
+    """`docs` with `text to score` and `is target`."""
     ids = target_ids.select(F.col(id_col).alias("target id"))
     flag = F.col("target id").isNotNull().alias("is target")
-    return docs.join(F.broadcast(ids), F.col(id_col) == F.col("target id"), "left").select(*others, F.col(text_col).alias("text to score"), flag)
+    return docs.join(small(ids), F.col(id_col) == F.col("target id"), "left").select(*others, F.col(text_col).alias("text to score"), flag)
 
 
 def pick_targets(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -68,61 +115,80 @@ def pick_targets(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
 def train(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModels:
     """Count words and pairs of all documents, and of those in `target_ids` (from `pick_targets`).
 
-    Every task sums its documents into the slots it meets; Spark adds the tasks' sums. The driver
-    gets one row per slot at most.
+    Every task sums the keys it meets, and then each part of the key space is summed on its own.
     """
-    slots = WORD_SLOTS + PAIR_SLOTS
+    part_bits = max(4, _blocks(docs, text_col).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, slots), np.int64)
+        held, size = [], 0
         for batch in pieces(batches):
-            number, word, _, pair = _tokens(batch.column("text to score").to_pylist())
-            wanted = batch.column("is target").to_numpy(zero_copy_only=False).astype(bool)[number]
-            for found in (word, pair):
-                sums[0] += np.bincount(found[wanted], minlength=slots)
-                sums[1] += np.bincount(found, minlength=slots)
-        met = np.flatnonzero(sums[1])
-        for at in range(0, len(met), 100_000):
-            some = met[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[0, some]), pa.array(sums[1, some])], names=["slot", "target", "corpus"])
-
+            number, word, pair = _tokens(batch.column("text to score").to_pylist())
+            wanted = batch.column("is target").to_numpy(zero_copy_only=False).astype(np.int64)[number]
+            first = _firsts(number)
+            keys = np.concatenate([word, pair, np.full(len(first), START)])
+            wanted = np.concatenate([wanted, wanted, wanted[first]])
+            held.append(_summed(keys, np.stack([wanted, np.ones_like(wanted)], axis=1)))
+            size += len(held[-1][0])
+            if size > KEYS_HELD:
+                yield in_parts(held)
+                held, size = [], 0
+        if size:
+            yield in_parts(held)
+
+    def in_parts(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, counts = _summed(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))
+        rows = [(part, keys[at].tobytes(), _packed(counts[at])) for part, at in _by_part(keys, part_bits)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], names=["part", "keys", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, counts = _summed(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64), _unpacked(table["counts"].to_pylist()))
+        is_word = (keys & np.uint64(1) == 0) & (keys != START)
+        target, corpus = counts[is_word].sum(axis=0).tolist()
+        return pa.table({"part": table["part"][:1], "keys": [keys.tobytes()], "counts": [_packed(counts)], "target": [target], "corpus": [corpus], "words": [int(is_word.sum())]})
+
+    ensure_checkpoint_dir(docs.sparkSession)
     ship_code_with_tasks()
-    counted = _flagged(docs, target_ids, id_col, text_col, []).mapInArrow(count, "slot long, target long, corpus long")
-    table = counted.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("corpus").alias("corpus")).toArrow()
-    target, corpus = np.zeros(slots, np.float32), np.zeros(slots, np.float32)
-    target[table["slot"].to_numpy()] = table["target"].to_numpy()
-    corpus[table["slot"].to_numpy()] = table["corpus"].to_numpy()
-    scale = float(target[:WORD_SLOTS].sum(dtype=float) / max(corpus[:WORD_SLOTS].sum(dtype=float), 1.0))
-    return LanguageModels(target, corpus * np.float32(scale), scale)
-
-
-def _losses(counts: np.ndarray, own: list[np.ndarray], slots: list[np.ndarray]) -> np.ndarray:
-    """Loss of each token, without what its own text added to the counts."""
-    total = counts[:WORD_SLOTS].sum(dtype=float)
-    word, before, pair = (np.maximum(counts[s] - o, 0) for s, o in zip(slots, own, strict=True))
-    by_word = (word + WORD_PRIOR) / (total + WORD_PRIOR * WORD_SLOTS)
+    counted = _flagged(docs, target_ids, id_col, text_col, []).mapInArrow(count, "part long, keys binary, counts binary")
+    summed = counted.groupBy("part").applyInArrow(add, "part long, keys binary, counts binary, target long, corpus long, words long").checkpoint()
+    totals = summed.agg(F.sum("target"), F.sum("corpus"), F.sum("words")).first()
+    return LanguageModels(summed.select("part", "keys", "counts"), part_bits, *(n or 0 for n in totals))
+
+
+def _losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
+    """Loss of each token by the counts of its word, the word before and the pair."""
+    by_word = (word + WORD_PRIOR) / (total + WORD_PRIOR * (vocabulary + 1))  # one more for all unseen words
     return -np.log((np.minimum(pair, before) + PAIR_PRIOR * by_word) / (before + PAIR_PRIOR))
 
 
-def score_texts(texts: list[str | None], wanted: np.ndarray, models: LanguageModels) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, and mean loss per word under the target's and the corpus's model, of each text."""
-    number, word, before, pair = _tokens(texts)
-    own = []
-    for found in (word, pair):
-        _, back, n = np.unique(number * (WORD_SLOTS + PAIR_SLOTS) + found, return_inverse=True, return_counts=True)
-        own.append(n[back].astype(np.float32))
-    previous = np.zeros_like(own[0])
-    previous[1:] = np.where(number[1:] == number[:-1], own[0][:-1], 0)
-    own = [own[0], previous, own[1]]
-    slots = [word, before, pair]
+def _keys(word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """The distinct keys that score these tokens, in order."""
+    return np.unique(np.concatenate([word, pair, np.full(min(1, len(word)), START)]))
+
+
+def score_texts(texts: list[str | None], wanted: np.ndarray, counts: np.ndarray, totals: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, and mean loss per word under the target's and the corpus's model, of each text.
+
+    `counts` has a row for each of the texts' `_keys`; `totals` are the words of target and corpus
+    and the vocabulary. Corpus counts are scaled to the size of the target.
+    """
+    number, word, pair = _tokens(texts)
+    keys, first = _keys(word, pair), _firsts(number)
     size = np.bincount(number, minlength=len(texts))
-    mean = lambda loss: np.bincount(number, loss, len(texts)) / np.maximum(size, 1)
-    in_target = wanted[number].astype(np.float32)
-    return (
-        size,
-        mean(_losses(models.target, [o * in_target for o in own], slots)),
-        mean(_losses(models.corpus, [o * np.float32(models.scale) for o in own], slots)),
-    )
+    others = []  # counts without what the token's own text added
+    for found in (np.searchsorted(keys, word), np.searchsorted(keys, pair)):
+        _, back, n = np.unique(number * len(keys) + found, return_inverse=True, return_counts=True)
+        own = n[back][:, None] * np.stack([wanted[number], np.ones(len(number), np.int64)], axis=1)
+        others.append(np.maximum(counts[found] - own, 0))
+    before = np.zeros_like(others[0])
+    before[1:] = others[0][:-1]
+    if len(first):
+        before[first] = np.maximum(counts[0] - np.stack([wanted[number[first]], np.ones(len(first), np.int64)], axis=1), 0)
+    target_words, corpus_words, vocabulary = totals
+    means = []
+    for model, scale in ((0, 1.0), (1, target_words / max(corpus_words, 1))):
+        loss = _losses(*(x[:, model] * scale for x in (others[0], before, others[1])), target_words, vocabulary)
+        means.append(np.bincount(number, loss, len(texts)) / np.maximum(size, 1))
+    return size, *means
 
 
 def score(docs: DataFrame, models: LanguageModels, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -136,13 +202,34 @@ def score(docs: DataFrame, models: LanguageModels, target_ids: DataFrame, id_col
     kept = [c for c in (keep or docs.columns) if c not in new]
     schema = StructType([docs.schema[c] for c in kept] + [StructField(new[0], LongType())] + [StructField(n, DoubleType()) for n in new[1:]])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            wanted = batch.column("is target").to_numpy(zero_copy_only=False).astype(bool)
-            size, target, corpus = score_texts(batch.column("text to score").to_pylist(), wanted, models)
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in kept], pa.array(size), pa.array(target), pa.array(corpus), pa.array(target - corpus)], names=[*kept, *new]
-            )
+    part_bits, totals = models.part_bits, (models.target_words, models.corpus_words, models.vocabulary)
+    block = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(_blocks(docs, text_col))).alias("text block")
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys = _keys(*_tokens(table["text to score"].to_pylist())[1:])
+        parts = list(_by_part(keys, part_bits))
+        blocks = pa.array([table["text block"][0].as_py()] * len(parts), pa.int64())
+        return pa.table({"text block": blocks, "part": pa.array([p for p, _ in parts], pa.int64()), "keys": pa.array([keys[at].tobytes() for _, at in parts], pa.binary())})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(known["keys"].to_pylist()), np.uint64)
+        counts = np.concatenate([_unpacked(known["counts"].to_pylist()), np.zeros((1, 2), np.int64)])
+        found = []
+        for blob in asked["keys"].to_pylist():
+            wanted = np.frombuffer(blob, np.uint64)
+            at = np.searchsorted(keys, wanted)
+            at[np.append(keys, START)[at] != wanted] = len(keys)
+            found.append(_packed(counts[at]))
+        return pa.table({"text block": asked["text block"], "part": asked["part"], "counts": pa.array(found, pa.binary())})
+
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        counts = _unpacked(answers.sort_by("part")["counts"].to_pylist())
+        wanted = table["is target"].to_numpy().astype(np.int64)
+        size, target, corpus = score_texts(table["text to score"].to_pylist(), wanted, counts, totals)
+        return pa.table([*[table[c] for c in kept], pa.array(size), pa.array(target), pa.array(corpus), pa.array(target - corpus)], names=[*kept, *new])
 
     ship_code_with_tasks()
-    return _flagged(docs, target_ids, id_col, text_col, [f"`{c}`" for c in kept]).mapInArrow(run, schema)
+    blocks = _flagged(docs, target_ids, id_col, text_col, [*[f"`{c}`" for c in kept], block]).groupBy("text block")
+    asked = blocks.applyInArrow(ask, "`text block` long, part long, keys binary")
+    answers = asked.groupBy("part").cogroup(models.counts.groupBy("part")).applyInArrow(answer, "`text block` long, part long, counts binary")
+    return blocks.cogroup(answers.groupBy("text block")).applyInArrow(run, schema)

@@ -244,6 +244,29 @@ def test_good_documents_are_likelier_under_their_own_model(labelled):
     assert means[1] < means[0]
 
 
+def test_losses_equal_exact_counts(spark, docs, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 20_000)
+    split = lambda t: [w for w in re.split(r"[\x20\x09-\x0D]+", lower(t)) if w]
+    # made up: so many different words that hashes of few bits would meet
+    texts = TEXTS | {100 + i: " ".join(f"w{i}x{k}" for k in range(20000)) for i in range(20)}
+    rows = docs.select("doc_id", "text").unionAll(spark.createDataFrame([(i, t) for i, t in texts.items() if i >= 100], "doc_id long, text string"))
+    good = {1, 4, 11, 12, 100, 101}
+    targets = lm_scoring.pick_targets(spark.createDataFrame([(i,) for i in good], "doc_id long"))
+    found = by_id(lm_scoring.score(rows, lm_scoring.train(rows, targets), targets))
+    tokens = {i: [(b, w) for b, w in zip(["", *split(t)], split(t))] for i, t in texts.items()}
+    own = {i: Counter(ts) + Counter(w for _, w in ts) + Counter([""] * bool(ts)) for i, ts in tokens.items()}
+    count = lambda ids: sum((own[i] for i in ids), Counter())
+    words = lambda ids: sum(len(tokens[i]) for i in ids)
+    vocabulary = len({w for ts in tokens.values() for _, w in ts})
+    for ids, column, scale in ((good, "target_loss", 1), (set(texts), "corpus_loss", words(good) / words(texts))):
+        total = count(ids)
+        for i, ts in tokens.items():
+            n = lambda key: scale * (total[key] - (own[i][key] if i in ids else 0))
+            by_word = lambda w: (n(w) + 0.05) / (words(good) + 0.05 * (vocabulary + 1))
+            losses = [-np.log((n((b, w)) + 2 * by_word(w)) / (n(b) + 2)) for b, w in ts]
+            assert found[i][column] == pytest.approx(np.mean(losses) if ts else 0), (i, column)
+
+
 def test_odd_rows_and_empty_tables(spark, docs):
     """Classifiers score NULL, empty and very long texts, untrained models answer, empty tables stay empty."""
     labels = spark.createDataFrame([(1, 1, 0), (4, 0, 1), (None, 1, 1), (5, None, None)], "doc_id long, quality int, toxic int")
