@@ -26,8 +26,6 @@ from pulpline.session import ensure_checkpoint_dir, ship_code_with_tasks
 BLOCK_BYTES = 4_000_000
 #: Words and pairs that a task gathers before it passes their counts on.
 KEYS_HELD = 1_000_000
-#: Target documents that the target model is made of, at most; the corpus model counts every document.
-TARGET_ROWS = 20_000
 #: Count given to a word beforehand, and weight of the word model within the pair model.
 WORD_PRIOR = 0.05
 PAIR_PRIOR = 2.0
@@ -108,8 +106,8 @@ def _flagged(docs: DataFrame, target_ids: DataFrame, id_col: str, text_col: str,
 
 
 def pick_targets(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Ids of target documents: the TARGET_ROWS with the smallest hash, NULLs and repeats left out."""
-    return labels.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col, F.lit(23)), id_col).limit(TARGET_ROWS)
+    """Ids of target documents: all of `labels`, NULLs and repeats left out."""
+    return labels.select(id_col).dropna().distinct()
 
 
 def train(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModels:

@@ -267,6 +267,11 @@ def test_losses_equal_exact_counts(spark, docs, monkeypatch):
             assert found[i][column] == pytest.approx(np.mean(losses) if ts else 0), (i, column)
 
 
+def test_all_good_documents_are_targets(spark):
+    ids = spark.range(50_000).select(F.col("id").alias("doc_id"))
+    assert lm_scoring.pick_targets(ids.unionAll(ids)).count() == 50_000
+
+
 def test_odd_rows_and_empty_tables(spark, docs):
     """Classifiers score NULL, empty and very long texts, untrained models answer, empty tables stay empty."""
     labels = spark.createDataFrame([(1, 1, 0), (4, 0, 1), (None, 1, 1), (5, None, None)], "doc_id long, quality int, toxic int")
