@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,14 +16,16 @@ from pulpline.llm.expressions import small
 from pulpline.llm.hashing import mixed, word_hashes
 from pulpline.session import ensure_checkpoint_dir, ship_code_with_tasks
 
-#: Minima per document. The first ones make the keys of the bands, BAND_ROWS each: two documents that
-#: share 85% of their shingles miss each other in all bands with a chance of less than one in a million.
+#: Minima per document. The first ones make the keys of the bands: BANDS of BAND_ROWS each, or more
+#: bands of fewer rows where the wanted similarity is lower; see `band_shape`.
 HASHES = 384
 BAND_ROWS = 5
 BANDS = 25
+#: Chance that two documents just as similar as wanted miss each other in all bands, at most.
+MISS_CHANCE = 5e-5
 #: Low bits kept of each minimum in the packed signature.
 LOW_BITS = 2
-#: How far a signature's estimate may fall short of the wanted similarity: four standard deviations.
+#: How far a signature's estimate may fall short of a wanted similarity of 85%: four standard deviations.
 ESTIMATE_MARGIN = 0.086
 
 MULTIPLIERS, OFFSETS = np.random.default_rng(97).integers(0, 1 << 32, (2, HASHES, 1), dtype=np.uint32)
@@ -55,10 +58,27 @@ def minima(found: np.ndarray) -> np.ndarray:
     return low
 
 
-def bands(low: np.ndarray) -> np.ndarray:
+def band_shape(percent: float) -> tuple[int, int]:
+    """Number of bands and rows of each that find pairs with this similarity."""
+    for rows in range(BAND_ROWS, 0, -1):
+        missed = 1 - min(max(percent, 1e-9) / 100, 1 - 1e-9) ** rows
+        count = max(BANDS, math.ceil(math.log(MISS_CHANCE) / math.log(missed))) if missed < 1 else HASHES + 1
+        if count * rows <= HASHES:
+            return count, rows
+    raise ValueError(f"{HASHES} minima are too few to find pairs with a similarity of {percent}%")
+
+
+def estimate_margin(percent: float) -> float:
+    """How far a signature's estimate may fall short of this similarity: four standard deviations."""
+    by_chance = 2.0**-LOW_BITS
+    equal = by_chance + (1 - by_chance) * percent / 100
+    return max(ESTIMATE_MARGIN, 4 * math.sqrt(equal * (1 - equal) / HASHES) / (1 - by_chance))
+
+
+def bands(low: np.ndarray, count: int = BANDS, rows: int = BAND_ROWS) -> np.ndarray:
     """A 64-bit key per band, which says the band's number too."""
-    rows = low[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    return mixed((rows * BAND_SEEDS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    values = low[: count * rows].reshape(count, rows).astype(np.uint64)
+    return mixed((values * BAND_SEEDS[:rows]).sum(axis=1, dtype=np.uint64) + np.arange(count, dtype=np.uint64)).view(np.int64)
 
 
 def packed(low: np.ndarray) -> np.ndarray:
@@ -80,9 +100,9 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *[r.view(np.int64) for r in rows]])))
 
 
-def sketches(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sketches(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text", percent: float = 85) -> DataFrame:
     """Per row `doc_id`, `text_key`, `n_shingles`, `set_key` (equal for equal sets), `bands` and `signature`."""
-    text = F.col(f"`{text_col}`")
+    shape, text = band_shape(percent), F.col(f"`{text_col}`")
     source = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_key long, bands array<long>, signature array<long>"
 
@@ -91,7 +111,7 @@ def sketches(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str
             sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
             lows = [minima(s) for s in sets]
             columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_key(s) for s in sets], pa.int64())]
-            columns += [_lists([bands(x) for x in lows]), _lists([packed(x) for x in lows])]
+            columns += [_lists([bands(x, *shape) for x in lows]), _lists([packed(x) for x in lows])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "signature"])
 
     ship_code_with_tasks()
@@ -157,7 +177,7 @@ def near_duplicate_groups(
     group. A NULL id is no component's id unless no member has another. An empty table stays empty.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = sketches(docs, shingle_words, id_col, text_col).checkpoint()
+    rows = sketches(docs, shingle_words, id_col, text_col, percent).checkpoint()
     nodes = rows.where("n_shingles > 0").groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("node_id"), F.any_value(F.struct("bands", "signature", "n_shingles")).alias("x"))
     nodes = nodes.select("node", "node_id", "x.*").checkpoint()
     links = _links(docs, nodes, shingle_words, percent, id_col, text_col)
@@ -213,7 +233,7 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int, id_col:
         & ((F.col("b.part") == F.col("b.hub_part")) | (F.col("a.node") < F.col("b.node")))
         & (F.abs(F.col("a.distance") - F.col("b.distance")) <= room + 1e-9)
         & (F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent)
-        & (estimated_similarity(F.col("a.signature"), F.col("b.signature")) >= percent / 100 - ESTIMATE_MARGIN)
+        & (estimated_similarity(F.col("a.signature"), F.col("b.signature")) >= percent / 100 - estimate_margin(percent))
         & first_shared
     )
     others = a.join(b, may_link).select("a.node", F.col("b.node").alias("other")).distinct().checkpoint()

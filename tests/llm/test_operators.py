@@ -131,6 +131,14 @@ def test_signatures_estimate_similarity(spark):
     assert abs(df.select(minhash.estimated_similarity(F.col("a"), F.col("b"))).first()[0] - exact) < minhash.ESTIMATE_MARGIN
 
 
+def test_half_alike_documents_are_found(spark):
+    """Made up: pairs that share just over half of their words."""
+    word = lambda pair, k: f"p{pair}w{k}"
+    rows = [(2 * pair + side, " ".join(word(pair, k) for k in range(100 * side, 100 * side + 305))) for pair in range(40) for side in (0, 1)]
+    found = by_id(minhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50))
+    assert all(found[i]["component_id"] == i - i % 2 for i, _ in rows)
+
+
 def test_edited_fingerprints(docs):
     found, ids = by_id(fingerprints.compare_with_edits(docs)), sorted(TEXTS, reverse=True)
     for k, i in enumerate(ids):
