@@ -1,14 +1,17 @@
-"""The operators applied to the tables of a folder: `documents`, `benchmark` and `labels`.
+"""The operators applied to the tables of a folder: texts, their labels, pages and vectors.
 
-Each query takes the folder that holds `<table>.parquet` and returns one row per document.
+Each query takes the folder that holds `<table>.parquet`. It returns one row per document, page or
+vector; the one on spelling, one per word.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulpline.llm import decontamination, fingerprints, language, lm_scoring, minhash, mixing, pii, quality, repeats, toxicity
+from pulpline.llm import decontamination, fingerprints, language, lm_scoring, minhash, mixing, pii, quality, repeats, spelling, toxicity, url_filters, vector_codes
 from pulpline.llm.samples import crc_remainder
 
 #: Weights that sources take in turn, and the words of the mix as a share of all words.
@@ -16,6 +19,14 @@ SOURCE_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 #: From this score on a document counts as good.
 GOOD_SCORE = 0.3
+#: Host, start of the path, and verdict of the URL rules.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,3 +93,24 @@ def languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out: Column = crc_remainder(F.col("doc_id"), 3) == 1
     found = language.identify(docs, language.train(docs.where(~held_out)), score_col="score", keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """The rule that allows or blocks each page's URL."""
+    rules = url_filters.rule_table(spark, URL_RULES)
+    return url_filters.judge_urls(_table(spark, tables, "pages"), rules, keep=["page_id"])
+
+
+def vector_codes_with_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's code of eight bytes, its error, and the error summed over vectors of its label."""
+    coded, books = vector_codes.compress(_table(spark, tables, "embeddings"), keep=["vec_id", "label"])
+    numbers = ",".join(str(x) for book in books for entry in book for x in entry)
+    totals = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("same"))).select("vec_id", "code", "error", "label_error", digest)
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of all documents that differ by one letter, and the common form of the rare ones."""
+    words = spelling.group_variants(spelling.count_words(_table(spark, tables, "documents")))
+    return words.select("word", "form", "root", "n", "n_near", "form_n")
