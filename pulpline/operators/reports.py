@@ -67,6 +67,31 @@ def event_json_paths(event_log: DataFrame) -> DataFrame:
     )
 
 
+def flow_runs(event_log: DataFrame) -> DataFrame:
+    """Outcome, duration and rows written of each table's build (flow) in each update.
+
+    The outcome is the status of the latest event, of simultaneous ones that of the greatest id. An
+    event logged twice counts once; events that don't name their update and flow are left out.
+    """
+    events = event_log.where(F.col("event_type") == "flow_progress").select(
+        "id",
+        "timestamp",
+        json_field("details", "$.origin['update:id']").alias("update_id"),
+        json_field("details", "$.origin['flow name']").alias("flow_name"),
+        json_field("details", "$.flow_progress.status").alias("status"),
+        json_field("details", "$.flow_progress.metrics.num_output_rows").try_cast("bigint").alias("rows"),
+    )
+    known = events.where("update_id IS NOT NULL AND flow_name IS NOT NULL").dropDuplicates(["id"])
+    runs = known.groupBy("update_id", "flow_name").agg(
+        F.max_by("status", F.struct("timestamp", "id")).alias("status"),
+        F.min(F.when(F.col("status") == "RUNNING", F.col("timestamp"))).alias("started_at"),
+        F.max(F.when(F.col("status").isin("COMPLETED", "FAILED"), F.col("timestamp"))).alias("ended_at"),
+        F.sum("rows").alias("output_rows"),
+    )
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    return runs.select("update_id", "flow_name", "status", "started_at", "ended_at", seconds.alias("seconds"), "output_rows")
+
+
 def expectation_names(event_log: DataFrame) -> DataFrame:
     """Per distinct event holding an expectations array: every element's ``name``."""
     names = json_wildcard("details", "$.flow_progress.data_quality.expectations", "name")

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulpline.functions.parsing import NZ_HOLIDAY_STORES, holiday_country, store_country_code
+from pulpline.functions.parsing import NZ_HOLIDAY_STORES, holiday_country, json_array, store_country_code
 
 STORE_GROUP_KEYS = ["store_id", "order_source", "order_state", "city", "country_code", "store_name"]
 
@@ -48,6 +48,12 @@ def country_sales(orders: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def country_sales_by_day(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Distinct sales per country and day; each order counts on the day of its latest version."""
+    day = F.date_trunc("day", "ts").alias("day")
+    return _orders_at_stores(orders, stores).groupBy(day, "country_code").agg(F.count(F.lit(1)).alias("number_of_sales"))
+
+
 def country_sales_approx(orders: DataFrame, stores: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sales per country with a HyperLogLog++ sketch per country.
 
@@ -166,6 +172,32 @@ def product_sales_by_day(items: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def ingredient_names(text: str) -> Column:
+    """Different names in a text of ingredients: a JSON array, or a list with commas."""
+    parts = F.coalesce(json_array(text), F.split(text, ","))
+    names = F.transform(parts, lambda name: F.btrim(name, F.lit(" \t\r\n")))
+    return F.array_distinct(F.filter(names, lambda name: name != ""))
+
+
+def ingredient_demand(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Items sold with each ingredient per store and day, by the recipe valid at the time of sale.
+
+    Items that list their own ingredients need no recipe, and those without any count under NULL.
+    Items are counted per recipe text first, so each text is taken apart once per store and day.
+    """
+    recipes = history.select(F.col("id").alias("__pid"), F.col("ingredients").alias("recipe"), "start_date", "end_date")
+    valid = (F.col("start_date") <= F.col("sale_ts")) & (F.col("end_date").isNull() | (F.col("sale_ts") < F.col("end_date")))
+    # Own mixtures are many and share a product id; under their sale's id they spread evenly.
+    own = F.col("product_ingredients").isNotNull()
+    sold = items.select("store_id", "sale_ts", "product_ingredients", F.when(own, F.col("sale_id")).otherwise(F.col("product_id")).alias("key"))
+    sold = sold.groupBy("store_id", "sale_ts", "key", "product_ingredients").agg(F.count(F.lit(1)).alias("n"))
+    made = sold.join(recipes, (F.col("key") == F.col("__pid")) & ~own & valid, "left")
+    day = F.date_trunc("day", "sale_ts").alias("day")
+    texts = made.groupBy("store_id", day, F.coalesce("product_ingredients", "recipe").alias("text")).agg(F.sum("n").alias("n"))
+    named = texts.select("store_id", "day", "n", F.explode_outer(ingredient_names("text")).alias("ingredient"))
+    return named.groupBy("store_id", "day", "ingredient").agg(F.sum("n").alias("items"))
+
+
 def member_retention(orders: DataFrame) -> DataFrame:
     """Loyalty customers by month of first order, and the share that orders in each later month."""
     months = (

@@ -39,12 +39,24 @@ def lineage_closure(spark: SparkSession, tables: str, node: str = "gold_country_
     return lineage.lineage_closure(read_table(spark, tables, "pipeline_events"), node)
 
 
+def member_data_lineage(spark: SparkSession, tables: str, caller: str = DEFAULT_ANALYST) -> DataFrame:
+    """Tables and columns made from members' personal data, as far as the caller may know them."""
+    captured, grants = read_table(spark, tables, "column_lineage"), read_table(spark, tables, "table_grants")
+    personal = ["customer_firstname", "customer_lastname", "customer_email", "address"]
+    return lineage.column_lineage(captured, grants, caller, "bronze_members", personal)
+
+
+def flow_run_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How each table's build ended in each update, how long it took, and the rows it wrote."""
+    return reports.flow_runs(read_table(spark, tables, "pipeline_events"))
+
+
 def best_tuning_run(spark: SparkSession, tables: str) -> DataFrame:
     return reports.select_runs(read_table(spark, tables, "tuning_runs"))
 
 
 def orders_sql_functions(spark: SparkSession, tables: str) -> DataFrame:
-    """Orders through the analysts' SQL functions: store name lookup, hex byte, theme colour."""
+    """Orders through the analysts' SQL functions: store name lookup, kind of customer, busy threshold."""
     return orders_with_sql_functions(read_table(spark, tables, "pos_orders"), read_table(spark, tables, "shop_locations"))
 
 

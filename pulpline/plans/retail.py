@@ -34,11 +34,11 @@ def silver_orders_from(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def latest_order_stores(spark: SparkSession, tables: str) -> DataFrame:
-    """Each order's store under its latest version: the silver pick, reduced to ``id`` and
-    ``store_id`` before the shuffle so that only the ordering columns travel with them."""
+    """Each order's store and time under its latest version: the silver pick, reduced before the
+    shuffle so that only these and the ordering columns travel."""
     clean = clean_orders(raw(spark, tables, "pos_orders"), keep=("landed_at",))
     narrow = clean.select("id", "ts", "store_id", "order_state", "sale_items", "landed_at")
-    return latest_orders(narrow, "landed_at").select("id", "store_id")
+    return latest_orders(narrow, "landed_at").select("id", "ts", "store_id")
 
 
 def silver_items_from(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,6 +63,11 @@ def gold_country_sales(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(result, lake_path(spark, "gold", "gold_country_sales"), n_files=1)
 
 
+def store_country_sales_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct sales per country and day, the daily form of the gold country mart."""
+    return sales.country_sales_by_day(latest_order_stores(spark, tables), stores_from(spark, tables))
+
+
 def gold_daily_sales_weather(spark: SparkSession, tables: str) -> DataFrame:
     """Daily sale mean and total with the day's mean temperature; gold table overwritten."""
     temps = weather.daily_temperature(weather.weather_from_responses(raw(spark, tables, "weather_responses")))
@@ -90,6 +95,11 @@ def product_sales_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return sales.product_sales_by_day(silver_items_from(spark, tables), product_history_from(spark, tables))
 
 
+def ingredient_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """How many items with each ingredient every store sold per day, for planning purchases."""
+    return sales.ingredient_demand(silver_items_from(spark, tables), product_history_from(spark, tables))
+
+
 def member_retention(spark: SparkSession, tables: str) -> DataFrame:
     return sales.member_retention(silver_orders_from(spark, tables))
 

@@ -327,3 +327,97 @@ SELECT product_a, product_b, baskets, baskets / total AS support,
 FROM pairs JOIN singles a ON a.p = product_a JOIN singles b ON b.p = product_b, totals
 WHERE baskets / total >= 0.001
 """
+
+COUNTRY_SALES_BY_DAY_SQL = f"""
+WITH {ORDERS_CTE}, {STORES_CTE}
+SELECT date_trunc('day', o.ts) AS day, s.country_code, count(DISTINCT o.id) AS number_of_sales
+FROM latest_orders o JOIN stores s ON o.store_id = s.id
+GROUP BY ALL
+"""
+
+PRODUCT_HISTORY_CTE = """
+changes AS (
+  SELECT DISTINCT id, name, ingredients, _change_type AS kind,
+         CAST(try_strptime(_change_timestamp, '%Y-%m-%d %H:%M:%S.%g') AS TIMESTAMP) AS changed_at
+  FROM product_changes
+),
+events AS (
+  SELECT * FROM changes WHERE changed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY
+    CASE kind WHEN 'delete' THEN 3 WHEN 'update' THEN 2 ELSE 1 END DESC, name DESC NULLS LAST, ingredients DESC NULLS LAST) = 1
+),
+lives AS (
+  SELECT *, count(*) FILTER (WHERE kind = 'delete') OVER (PARTITION BY id ORDER BY changed_at) AS life FROM events
+),
+recipes AS (
+  SELECT id, changed_at AS start_date, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at) AS end_date, kind,
+         last_value(CASE WHEN kind <> 'delete' THEN ingredients END IGNORE NULLS) OVER (PARTITION BY id, life ORDER BY changed_at) AS ingredients
+  FROM lives
+)"""
+
+INGREDIENT_DEMAND_SQL = f"""
+WITH {ORDERS_CTE}, {ITEMS_CTE}, {PRODUCT_HISTORY_CTE},
+made AS (
+  SELECT i.id, i.store_id, date_trunc('day', i.sale_ts) AS day, coalesce(i.product_ingredients, r.ingredients) AS text
+  FROM latest_items i LEFT JOIN recipes r
+    ON i.product_id = r.id AND r.kind <> 'delete' AND r.start_date <= i.sale_ts AND (r.end_date IS NULL OR i.sale_ts < r.end_date)
+),
+named AS (
+  SELECT id, store_id, day,
+         list_distinct(list_filter(list_transform(
+           CASE WHEN json_valid(text) AND json_type(text) = 'ARRAY' THEN CAST(json_extract(text, '$') AS VARCHAR[]) ELSE string_split(text, ',') END,
+           lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(13))), lambda x: x <> '')) AS names
+  FROM made
+)
+SELECT store_id, day, ingredient, count(*) AS items
+FROM (SELECT store_id, day, unnest(CASE WHEN coalesce(len(names), 0) = 0 THEN [NULL] ELSE names END) AS ingredient FROM named)
+GROUP BY ALL
+"""
+
+STORE_BOARD_SQL = f"""
+WITH {ORDERS_CTE}
+SELECT o.store_id, date_trunc('day', o.ts) AS day, count(*) AS orders,
+       count(*) FILTER (WHERE order_state = 'PENDING') AS pending_orders,
+       count(*) FILTER (WHERE order_state = 'CANCELED') AS canceled_orders,
+       sum(list_sum(list_transform(
+         CASE WHEN json_valid(sale_items) AND json_type(sale_items) = 'ARRAY' THEN CAST(json_extract(sale_items, '$') AS JSON[]) END,
+         lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN TRY_CAST(e ->> 'cost' AS DOUBLE) END))) AS revenue
+FROM latest_orders o GROUP BY ALL
+"""
+
+FLOW_RUNS_SQL = """
+WITH events AS (
+  SELECT DISTINCT ON (id) id, timestamp, details -> '$.origin' ->> 'update:id' AS update_id, details -> '$.origin' ->> 'flow name' AS flow_name,
+         details ->> '$.flow_progress.status' AS status, CAST(details ->> '$.flow_progress.metrics.num_output_rows' AS BIGINT) AS rows
+  FROM pipeline_events WHERE event_type = 'flow_progress'
+),
+runs AS (
+  SELECT update_id, flow_name, arg_max(status, struct_pack(t := timestamp, i := id)) AS status,
+         min(timestamp) FILTER (WHERE status = 'RUNNING') AS started_at,
+         max(timestamp) FILTER (WHERE status IN ('COMPLETED', 'FAILED')) AS ended_at, CAST(sum(rows) AS BIGINT) AS output_rows
+  FROM events WHERE update_id IS NOT NULL AND flow_name IS NOT NULL GROUP BY 1, 2
+)
+SELECT update_id, flow_name, status, started_at, ended_at, epoch_us(ended_at) / 1e6 - epoch_us(started_at) / 1e6 AS seconds, output_rows FROM runs
+"""
+
+MEMBER_DATA_LINEAGE_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT lower(source_table) AS st, lower(source_column) AS sc, lower(target_table) AS tt, lower(target_column) AS tc FROM column_lineage
+),
+readable AS (
+  SELECT DISTINCT lower(table_name) AS name FROM table_grants
+  WHERE analyst_email = 'blake.noor@analytics.example' AND privilege = 'SELECT'
+),
+made AS (
+  SELECT c AS member_column, name AS t, c, 0 AS depth
+  FROM readable, (VALUES ('customer_firstname'), ('customer_lastname'), ('customer_email'), ('address')) v(c) WHERE name = 'bronze_members'
+  UNION
+  SELECT member_column, tt, tc, depth + 1 FROM made JOIN edges ON t = st AND c = sc WHERE depth < 50
+),
+tables AS (
+  SELECT member_column, t, list_sort(list(DISTINCT c)) AS names, min(depth) AS depth
+  FROM made WHERE NOT (t = 'bronze_members' AND c = member_column) GROUP BY 1, 2
+)
+SELECT member_column, name AS table_name, CASE WHEN name IS NOT NULL THEN names END AS column_names, depth
+FROM tables LEFT JOIN readable ON t = name
+"""

@@ -42,13 +42,13 @@ def store_history(spark: SparkSession, tables: str) -> tbl.VersionedTable:
     """The store table with a version per update batch, built once per application and input folder.
 
     Each batch is validated (no repeated or NULL id) before it is applied.  A batch that fails is
-    logged and changes nothing; later ones still apply.  A build that was stopped goes on with the
-    batches it has not committed, by their commit times.
+    logged and makes a version without changes, so batch b is always version b; later ones still
+    apply.  A build that was stopped goes on with the batches it has not committed.
     """
     table = tbl.VersionedTable(spark, lake_path(spark, "stores", _tag(tables)), ["id"])
     if table.latest_version() is None:
         table.create(_shops(spark, tables).withColumn("store_country", F.lit(None).cast("string")), VERSION0_AT)
-    applied = {r["at"] for r in table.commits().select(F.unix_micros("commit_timestamp").alias("at")).collect()}
+    applied = table.sources()
     updates = read_table(spark, tables, "shop_updates")
     # One row per batch: its id and commit instant (epoch micros, free of time zones).
     batches = (
@@ -58,14 +58,16 @@ def store_history(spark: SparkSession, tables: str) -> tbl.VersionedTable:
         .collect()
     )
     for b in batches:
-        if b["at"] in applied:
+        name = f"batch {b['batch_id']}"
+        if name in applied:
             continue
         source = updates.filter(F.col("batch_id") == b["batch_id"]).select(*VERSIONED_COLUMNS)
         at = dt.datetime.fromtimestamp(b["at"] / 1_000_000, tz=UTC)
         try:
-            table.merge(source, at)
+            table.merge(source, at, name)
         except tbl.MergeConflict as err:
-            log.warning("store update batch %s rejected: %s", b["batch_id"], err)
+            log.warning("store update %s rejected: %s", name, err)
+            table.reject(at, name)
     return table
 
 

@@ -34,6 +34,10 @@ CASES = {
     "event_json_paths": (reports.event_json_paths, retail_sql.EVENT_JSON_PATHS_SQL),
     "best_tuning_run": (reports.best_tuning_run, retail_sql.BEST_TUNING_RUN_SQL),
     "orders_sql_functions": (reports.orders_sql_functions, reports_sql.ORDERS_SQL_FUNCTIONS_SQL),
+    "country_sales_by_day": (retail.store_country_sales_by_day, retail_sql.COUNTRY_SALES_BY_DAY_SQL),
+    "ingredient_demand": (retail.ingredient_demand, retail_sql.INGREDIENT_DEMAND_SQL),
+    "flow_runs": (reports.flow_run_report, retail_sql.FLOW_RUNS_SQL),
+    "member_data_lineage": (reports.member_data_lineage, retail_sql.MEMBER_DATA_LINEAGE_SQL),
     "group_flag": (reports.member_group_flag, reports_sql.GROUP_FLAG_SQL),
     "row_filter": (reports.member_row_filter, reports_sql.ROW_FILTER_SQL),
     "masked_view": (reports.member_masked_view, reports_sql.MASKED_VIEW_SQL),
