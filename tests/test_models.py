@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from math import factorial
 
+import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from pulpline.operators import explain
 from pulpline.operators import features as feat
 from pulpline.operators import models as mdl
 from pulpline.plans import quality_models as qm
@@ -62,3 +67,65 @@ def test_feature_table_rejects_repeated_keys(spark):
     except feat.KeyViolation:
         return
     raise AssertionError("a repeated key was accepted")
+
+
+# Made up: two trees by node number, one asking twice for a feature; feature 3 is never asked for.
+LEAF = {"leftChild": -1, "rightChild": -1, "split": None}
+
+
+def _inner(feature, threshold, left, right, stats):
+    return {"leftChild": left, "rightChild": right, "impurityStats": stats, "split": {"featureIndex": feature, "leftCategoriesOrThreshold": [threshold]}}
+
+
+TREES = [
+    {0: _inner(0, 0.5, 1, 2, [60, 40]), 1: _inner(1, 0.0, 3, 4, [40, 20]), 2: {**LEAF, "impurityStats": [20, 20]},
+     3: _inner(0, -1.0, 5, 6, [25, 5]), 4: {**LEAF, "impurityStats": [15, 15]}, 5: {**LEAF, "impurityStats": [20, 0]}, 6: {**LEAF, "impurityStats": [5, 5]}},
+    {0: _inner(2, 1.0, 1, 2, [60, 40]), 1: {**LEAF, "impurityStats": [10, 30]}, 2: {**LEAF, "impurityStats": [50, 10]}},
+]
+
+
+def _worth(nodes, at, row, known):
+    node = nodes[at]
+    if node["leftChild"] < 0:
+        return node["impurityStats"][1] / sum(node["impurityStats"])
+    left, right = (_worth(nodes, node[side], row, known) for side in ("leftChild", "rightChild"))
+    feature = node["split"]["featureIndex"]
+    if feature in known:
+        return left if row[feature] <= node["split"]["leftCategoriesOrThreshold"][0] else right
+    share = sum(nodes[node["leftChild"]]["impurityStats"]) / sum(node["impurityStats"])
+    return share * left + (1 - share) * right
+
+
+def test_reasons_equal_trying_all_sets_of_features():
+    leaves = explain.forest_leaves(TREES)
+    rows = np.array(list(itertools.product([-2.0, -1.0, 0.5, 0.6], [0.0, 1.0], [1.0, 2.0], [9.0])))
+    shares, predictions = explain.shares_of_rows(leaves, rows)
+    worth = lambda row, known: sum(_worth(t, 0, row, known) for t in TREES) / len(TREES)
+    assert leaves.base == pytest.approx(0.4)
+    for row, share, prediction in zip(rows, shares, predictions, strict=True):
+        assert prediction == pytest.approx(worth(row, {0, 1, 2, 3}))
+        for i in range(4):
+            others = [j for j in range(4) if j != i]
+            expected = sum(
+                factorial(k) * factorial(3 - k) / factorial(4) * (worth(row, {*known, i}) - worth(row, set(known)))
+                for k in range(4) for known in itertools.combinations(others, k)
+            )
+            assert share[i] == pytest.approx(expected, abs=1e-12)
+
+
+def test_forest_is_good_enough_and_its_reasons_add_up(spark, tables):
+    large = os.path.join(os.path.dirname(tables), "sf0.1")
+    report = {r.split: r for r in qm.orange_forest_classifier(spark, large).collect()}
+    assert report["validation"].rows >= 1900 and report["validation"].roc_auc >= 0.75
+    reasons = qm.orange_prediction_reasons(spark, large).toPandas()
+    model, prep, data = qm.forest_model(spark, large)
+    scored = mdl.positive_probability(model.transform(data.where("split = 'validation'"))).select("customer_id", "p1", "vitamin_c").toPandas()
+    share = data.where("split = 'train'").agg(F.avg("label")).first()[0]
+    per_row = reasons.groupby("customer_id").agg(total=("contribution", "sum"), prediction=("prediction", "first"), base=("base_value", "first"))
+    both = per_row.join(scored.set_index("customer_id"))
+    assert len(both) == report["validation"].rows and len(reasons) == len(both) * len(prep.feature_names)
+    assert np.allclose(both.prediction, both.p1, atol=1e-9) and np.allclose(both.base, share, atol=1e-9)
+    assert np.allclose(both.total, both.prediction - both.base, atol=1e-6)
+    vitamin = reasons[reasons.feature == "vitamin_c"].set_index("customer_id").contribution
+    high = both.vitamin_c > both.vitamin_c.median()
+    assert vitamin[high[high].index].mean() > vitamin[both.index[both.vitamin_c < both.vitamin_c.median()]].mean()

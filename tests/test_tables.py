@@ -131,3 +131,18 @@ def test_copy_into_loads_each_file_once_whatever_its_name(spark, tmp_path):
     for _ in range(2):
         loaded = copy_into(spark, f"{tmp_path}/out", str(source))
     assert loaded.count() == 3
+
+
+def test_snapshots_shorten_reads_of_a_long_history(spark, monkeypatch):
+    t = tbl.VersionedTable(spark, fresh_path(spark, "snapshots"), ["id"])
+    day = lambda v: dt.datetime(2023, 1, 1, tzinfo=UTC) + dt.timedelta(days=v)
+    monkeypatch.setattr(tbl, "SNAPSHOT_EVERY", 2)
+    t.create(spark.createDataFrame([("a", 0), ("b", 0)], "id string, n int"), day(0))
+    t.evolve(day(1), add={"note": "string"})
+    for v in (2, 3, 4):
+        t.merge(spark.createDataFrame([("b" if v % 2 else "c", v, f"v{v}")], "id string, n int, note string"), day(v))
+    read = [as_set(t.as_of_version(v)) for v in range(5)]
+    assert read[4] == {("a", 0, None), ("b", 3, "v3"), ("c", 4, "v4")} and read[0] == {("a", 0), ("b", 0)}
+    assert t._snapshot(4)[0] == 4 and t._snapshot(3)[0] == 2
+    monkeypatch.setattr(tbl, "SNAPSHOT_EVERY", 100)  # no snapshot is found: a full replay
+    assert [as_set(t.as_of_version(v)) for v in range(5)] == read
