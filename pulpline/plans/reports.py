@@ -13,7 +13,8 @@ from pulpline.operators import governance, lineage, quality, reports
 from pulpline.operators import tables as tbl
 from pulpline.operators.governance import MEMBER_COLUMNS
 from pulpline.operators.orders import SILVER_ORDER_COLUMNS, clean_orders, order_rules
-from pulpline.session import fresh_path, lake_path, read_table, write_table
+from pulpline.plans.stores import app_database
+from pulpline.session import ensure_checkpoint_dir, fresh_path, lake_path, read_table, write_table
 from pulpline.sources import files
 
 DEFAULT_ANALYST = "blake.noor@analytics.example"
@@ -77,7 +78,14 @@ def member_row_filter(spark: SparkSession, tables: str, user: str = "casey.orrin
 
 
 def member_masked_view(spark: SparkSession, tables: str, user: str = DEFAULT_ANALYST) -> DataFrame:
-    return governance.masked_view(members_from(spark, tables), read_table(spark, tables, "analyst_grants"), user)
+    """The saved view of members as ``user`` sees it; it reads the raw tables whenever it is queried."""
+    view = f"{app_database(spark, tables)}.members_shown"
+    exports, grants = (f"parquet.`{tables.rstrip('/')}/{name}.parquet`" for name in ("loyalty_members", "analyst_grants"))
+    others = [c for c in read_table(spark, tables, "loyalty_members").columns if c != "id"]
+    governance.save_masked_view(spark, view, exports, grants, others)
+    ensure_checkpoint_dir(spark)
+    with governance.acting_as(spark, user):
+        return spark.table(view).checkpoint()
 
 
 def member_insert_only(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from pulpline.operators import features as feat
 from pulpline.operators import governance, lineage, reports
+from pulpline.plans import reports as report_jobs
 from pulpline.session import fresh_path
 
 
@@ -170,3 +172,14 @@ def test_sql_functions_on_edge_values(spark):
         ("d", None, None, "unknown", 10),
     ]
 
+
+
+def test_saved_view_shows_each_caller_their_rows(spark, odd_tables):
+    members = governance.current_members(spark.read.parquet(f"{odd_tables}/loyalty_members.parquet"))
+    grants = spark.read.parquet(f"{odd_tables}/analyst_grants.parquet")
+    callers = [r[0] for r in grants.select("analyst_email").distinct().collect()]
+    seen = {}
+    for caller in [*callers, "nobody@analytics.example"]:
+        seen[caller] = Counter(tuple(r) for r in report_jobs.member_masked_view(spark, odd_tables, caller).collect())
+        assert seen[caller] == Counter(tuple(r) for r in governance.masked_view(members, grants, caller).collect())
+    assert not seen["nobody@analytics.example"] and len({frozenset(s) for s in seen.values()}) > 2

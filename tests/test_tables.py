@@ -16,7 +16,8 @@ COLS = "id string, name string, city string, country string"
 # Made up for the tests: what happens to each row names it.
 STORES = [("kept", "K", "North", "AUS"), ("blank", "B", "North", None),
           ("dropped", "D", "South", "NZL"), ("changed", "C", "South", "NZL")]
-UPDATES = [("added", "A", "East", "AUS"), ("added too", "A2", "East", "AUS"), ("changed", "C", "West", "NZL")]
+# What a merge can get wrong: values that become NULL, a key that differs only in case, a row that stays as it is.
+UPDATES = [("changed", "C", None, None), ("KEPT", "K", "North", "AUS"), ("kept", "K", "North", "AUS")]
 
 
 def as_set(df):
@@ -37,11 +38,12 @@ def test_insert_update_delete(spark):
 def test_merge_upsert_and_its_change_rows(spark):
     target = spark.createDataFrame(STORES, COLS)
     state, changes = tbl.merge_upsert(target, spark.createDataFrame(UPDATES, COLS), ["id"])
-    assert state.count() == 6
-    assert ("changed", "C", "West", "NZL") in as_set(state)
+    assert as_set(state) == {*STORES[:3], *UPDATES}
     kinds = sorted((r["id"], r["_change_type"]) for r in changes.collect())
-    assert kinds == [("added", "insert"), ("added too", "insert"),
-                     ("changed", "update_postimage"), ("changed", "update_preimage")]
+    assert kinds == [("KEPT", "insert"), ("changed", "update_postimage"), ("changed", "update_preimage"),
+                     ("kept", "update_postimage"), ("kept", "update_preimage")]
+    unchanged, nothing = tbl.merge_upsert(target, target.limit(0), ["id"])
+    assert as_set(unchanged) == set(STORES) and nothing.count() == 0
     # Repeating the merge changes no row.
     again, _ = tbl.merge_upsert(state, spark.createDataFrame(UPDATES, COLS), ["id"])
     assert as_set(again) == as_set(state)
@@ -87,20 +89,20 @@ def test_versioned_table_history(spark):
     t = tbl.VersionedTable(spark, fresh_path(spark, "vt"), ["id"])
     t.create(spark.createDataFrame(STORES, COLS), dt.datetime(2023, 1, 1, tzinfo=UTC))
     t.merge(spark.createDataFrame(UPDATES, COLS), dt.datetime(2023, 2, 1, tzinfo=UTC))
-    assert t.as_of_version(0).count() == 4 and t.as_of_version(1).count() == 6
+    assert t.as_of_version(0).count() == 4 and t.as_of_version(1).count() == 5
     assert t.as_of_timestamp(dt.datetime(2023, 1, 15, tzinfo=UTC)).count() == 4
     with pytest.raises(ValueError):
         t.version_at(dt.datetime(2022, 1, 1, tzinfo=UTC))
     hist = t.describe_history().collect()
-    assert [(r["version"], r["rows_inserted"], r["rows_updated"]) for r in hist] == [(1, 2, 1), (0, 4, 0)]
-    assert t.changes_between(1).count() == 4
+    assert [(r["version"], r["rows_inserted"], r["rows_updated"]) for r in hist] == [(1, 1, 2), (0, 4, 0)]
+    assert t.changes_between(1).count() == 5
     assert t.changes_between(5).count() == 0
     clone = t.shallow_clone()
     with pytest.raises(tbl.ReadOnlyTable):
         clone.merge(spark.createDataFrame(UPDATES, COLS), dt.datetime(2023, 3, 1, tzinfo=UTC))
     deep = t.deep_clone(0, fresh_path(spark, "deep"))
     t.merge(spark.createDataFrame([("kept", "K", "West", "AUS")], COLS), dt.datetime(2023, 3, 1, tzinfo=UTC))
-    assert clone.read().count() == 6 and ("kept", "K", "West", "AUS") not in as_set(clone.read())
+    assert clone.read().count() == 5 and ("kept", "K", "West", "AUS") not in as_set(clone.read())
     assert deep.count() == 4
 
 
