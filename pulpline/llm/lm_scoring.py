@@ -25,7 +25,7 @@ from pulpline.session import ensure_checkpoint_dir, ship_code_with_tasks
 #: Bytes of text for each block of texts and each part of the key space.
 BLOCK_BYTES = 4_000_000
 #: Words and pairs that a task gathers before it passes their counts on.
-KEYS_HELD = 1_000_000
+KEYS_HELD = 3_000_000
 #: Count given to a word beforehand, and weight of the word model within the pair model.
 WORD_PRIOR = 0.05
 PAIR_PRIOR = 2.0
@@ -38,7 +38,8 @@ class LanguageModels:
     """Both models' counts (`part`, `keys`, `counts`), and what they add up to.
 
     A part has the keys with the same first `part_bits` bits, in order, and for each its count in
-    target documents and in all.
+    target documents and in all. Keys that occur only once are left out: a document is scored without
+    its own counts, so such a key is as good as unknown to the one that holds it.
     """
 
     counts: DataFrame
@@ -75,6 +76,18 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(first) else counts[:0]
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ordered keys as the compressed bytes of their differences, which are smaller than the keys."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return zstandard.ZstdCompressor().compress(np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def _unpacked_keys(blobs: list[bytes]) -> np.ndarray:
+    """The keys of all packed lists, one list after the other."""
+    gaps = [np.frombuffer(zstandard.ZstdDecompressor().decompress(b), np.uint8).reshape(8, -1).T for b in blobs]
+    return np.concatenate([np.zeros(0, np.uint64), *[np.cumsum(np.ascontiguousarray(g).view(np.uint64).ravel(), dtype=np.uint64) for g in gaps]])
+
+
 def _packed(counts: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor().compress(np.ascontiguousarray(counts.T).tobytes())
 
@@ -135,14 +148,16 @@ def train(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_c
 
     def in_parts(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, counts = _summed(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))
-        rows = [(part, keys[at].tobytes(), _packed(counts[at])) for part, at in _by_part(keys, part_bits)]
+        rows = [(part, _packed_keys(keys[at]), _packed(counts[at])) for part, at in _by_part(keys, part_bits)]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], names=["part", "keys", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        keys, counts = _summed(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64), _unpacked(table["counts"].to_pylist()))
+        keys, counts = _summed(_unpacked_keys(table["keys"].to_pylist()), _unpacked(table["counts"].to_pylist()))
         is_word = (keys & np.uint64(1) == 0) & (keys != START)
         target, corpus = counts[is_word].sum(axis=0).tolist()
-        return pa.table({"part": table["part"][:1], "keys": [keys.tobytes()], "counts": [_packed(counts)], "target": [target], "corpus": [corpus], "words": [int(is_word.sum())]})
+        again = counts[:, 1] > 1
+        kept = {"keys": [_packed_keys(keys[again])], "counts": [_packed(counts[again])]}
+        return pa.table({"part": table["part"][:1], **kept, "target": [target], "corpus": [corpus], "words": [int(is_word.sum())]})
 
     ensure_checkpoint_dir(docs.sparkSession)
     ship_code_with_tasks()
@@ -207,14 +222,14 @@ def score(docs: DataFrame, models: LanguageModels, target_ids: DataFrame, id_col
         keys = _keys(*_tokens(table["text to score"].to_pylist())[1:])
         parts = list(_by_part(keys, part_bits))
         blocks = pa.array([table["text block"][0].as_py()] * len(parts), pa.int64())
-        return pa.table({"text block": blocks, "part": pa.array([p for p, _ in parts], pa.int64()), "keys": pa.array([keys[at].tobytes() for _, at in parts], pa.binary())})
+        return pa.table({"text block": blocks, "part": pa.array([p for p, _ in parts], pa.int64()), "keys": pa.array([_packed_keys(keys[at]) for _, at in parts], pa.binary())})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(known["keys"].to_pylist()), np.uint64)
+        keys = _unpacked_keys(known["keys"].to_pylist())
         counts = np.concatenate([_unpacked(known["counts"].to_pylist()), np.zeros((1, 2), np.int64)])
         found = []
         for blob in asked["keys"].to_pylist():
-            wanted = np.frombuffer(blob, np.uint64)
+            wanted = _unpacked_keys([blob])
             at = np.searchsorted(keys, wanted)
             at[np.append(keys, START)[at] != wanted] = len(keys)
             found.append(_packed(counts[at]))
