@@ -8,12 +8,13 @@ folder (see :mod:`pulpline.session`) and return it read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulpline.functions.parsing import parse_ts
-from pulpline.operators import cdc, items as items_ops, sales, weather
+from pulpline.operators import cdc, items as items_ops, sales, star, weather
 from pulpline.operators.orders import SILVER_ORDER_COLUMNS, clean_orders, latest_orders
 from pulpline.session import lake_path, read_table, write_table
 from pulpline.streaming import silver
@@ -112,6 +113,21 @@ def popular_combinations(spark: SparkSession, tables: str) -> DataFrame:
     return items_ops.popular_combinations(silver_items_from(spark, tables), 10)
 
 
+def sales_star_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the analysts' star schema, and return its item facts with the names behind the keys.
+
+    Three dimensions and two fact tables are written; dimension rows keep their keys on later loads.
+    """
+    table = lambda name: lake_path(spark, "star", hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:12], name)
+    products = star.load_dimension(product_history_from(spark, tables), ["id", "start_date"], "product_skey", table("products"))
+    shops = star.load_dimension(stores_from(spark, tables), ["id"], "slocation_skey", table("stores"))
+    members = raw(spark, tables, "loyalty_members").select("id").distinct()
+    customers = star.load_dimension(members, ["id"], "customer_skey", table("customers"))
+    sold = write_table(star.sale_facts(silver_orders_from(spark, tables), shops, customers), table("sales"))
+    facts = write_table(star.item_facts(silver_items_from(spark, tables), sold, products, shops), table("sale_items"))
+    return star.named_facts(facts, products, shops, customers)
+
+
 # ---------------------------------------------------------------- store reports
 
 

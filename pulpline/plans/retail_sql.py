@@ -421,3 +421,14 @@ tables AS (
 SELECT member_column, name AS table_name, CASE WHEN name IS NOT NULL THEN names END AS column_names, depth
 FROM tables LEFT JOIN readable ON t = name
 """
+
+QUARANTINE_SQL = f"""
+WITH {ORDERS_CTE},
+judged AS (
+  SELECT *, list_filter([CASE WHEN coalesce(order_state NOT IN ('CANCELED', 'COMPLETED'), true) THEN 'only cancelled and completed orders' END,
+                         CASE WHEN length(store_id) <> 5 THEN 'store id has 5 characters' END], lambda r: r IS NOT NULL) AS failed_rules
+  FROM latest_orders
+)
+SELECT id, ts, store_id, customer_id, unique_customer_id, order_source, order_state, sale_items, failed_rules
+FROM judged WHERE len(failed_rules) > 0
+"""

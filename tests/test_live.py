@@ -10,10 +10,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pulpline.operators.orders import latest_orders
+from pulpline.operators import star
+from pulpline.operators.orders import latest_orders, order_rules
 from pulpline.plans import retail, stores
 from pulpline.session import fresh_path
-from pulpline.streaming import board, latest, new_columns
+from pulpline.streaming import board, latest, new_columns, quarantine
 from tests.test_streaming import write_lines
 
 ORDERS = "id string, store_id string, ts string, state string, payment_method string, order_source string, customer_id long, sale_items string, landed_at timestamp"
@@ -136,3 +137,46 @@ def test_a_rejected_update_batch_keeps_its_version(spark, tables):
         assert history == {0: ("CREATE", 14), 1: ("MERGE", updates.where("batch_id = 1").count()), 2: ("MERGE", 0), 3: ("MERGE", updates.where("batch_id = 3").count())}
     first, second, third = ({tuple(r) for r in stores.store_history(spark, raw).as_of_version(v).collect()} for v in (1, 2, 3))
     assert first == second != third and third == {tuple(r) for r in stores.shop_upsert_batches(spark, raw).collect()}
+
+
+def test_orders_leave_quarantine_when_corrected(spark):
+    run = fresh_path(spark, "t_quarantine")
+    good, bad = (lambda id_, hour, state=s: order(id_, "BRK01", f"2023-01-01 {hour:02d}:00:00", state, None) for s in ("COMPLETED", "PENDING"))
+    # Made up: corrected, spoilt again, late bad version, and one that breaks both rules.
+    deliveries = [
+        [bad("fixed", 1), good("spoilt", 1), good("late", 5), order("both", "BRK1", "2023-01-01 00:00:00", None, None), order("timeless", "B", None, None, None)],
+        [good("fixed", 2), bad("spoilt", 2), bad("late", 4)],
+        [],
+    ]
+    held = []
+    for rows in deliveries:
+        if rows:
+            spark.createDataFrame(rows, ORDERS).write.mode("append").parquet(f"{run}/landing")
+        clean, kept = quarantine.hold_back(spark.readStream.schema(ORDERS).parquet(f"{run}/landing"), order_rules(), f"{run}/checked")
+        held.append({r.id: r.failed_rules for r in kept.collect()})
+        assert {r.id for r in clean.collect()} == {"fixed", "spoilt", "late", "both"} - set(held[-1])
+    state, length = "only cancelled and completed orders", "store id has 5 characters"
+    assert held == [{"fixed": [state], "both": [state, length]}, *[{"spoilt": [state], "both": [state, length]}] * 2]
+
+
+def test_dimension_rows_keep_their_keys(spark):
+    path = fresh_path(spark, "t_dimension")
+    load = lambda ids: {r.id: (r.key, r.v) for r in star.load_dimension(spark.createDataFrame([(i, f"{i}{len(ids)}") for i in ids], "id string, v string"), ["id"], "key", path).collect()}
+    first, second, third = load(["a", "b", None]), load(["b", "c"]), load(["a", "c", "d", None])
+    assert first["b"][0] == second["b"][0] and second["b"][1] == "b2"
+    assert (third["a"][0], third["c"][0], third[None][0]) == (first["a"][0], second["c"][0], first[None][0])
+    assert len({first["a"][0], first["b"][0], first[None][0], second["c"][0], third["d"][0]}) == 5
+
+
+def test_facts_point_to_the_versions_valid_when_sold(spark, tables):
+    facts = retail.sales_star_schema(spark, tables).checkpoint()  # the next load writes the tables anew
+    again = retail.sales_star_schema(spark, tables)
+    keys = ["id", "product_skey", "slocation_skey", "customer_skey"]
+    rows = facts.select(*keys)
+    assert rows.count() == retail.silver_items_from(spark, tables).count() and rows.exceptAll(again.select(*keys)).isEmpty()
+    named = facts.groupBy(F.date_trunc("day", "sale_ts").alias("day"), "product_name").agg(F.count("*").alias("n"))
+    by_day = retail.product_sales_by_day(spark, tables).groupBy("day", "product_name").agg(F.sum("items").alias("n"))
+    assert named.exceptAll(by_day).isEmpty() and by_day.exceptAll(named).isEmpty()
+    members = retail.orders_with_members(spark, tables)
+    assert facts.where("customer_id IS NOT NULL").select("sale_id").distinct().count() > 0
+    assert facts.join(members.select(F.col("id").alias("sale_id"), F.col("customer_id").alias("buyer")), "sale_id").where("customer_id != buyer").isEmpty()
