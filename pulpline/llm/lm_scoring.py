@@ -173,9 +173,17 @@ def _losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: float
     return -np.log((np.minimum(pair, before) + PAIR_PRIOR * by_word) / (before + PAIR_PRIOR))
 
 
-def _keys(word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """The distinct keys that score these tokens, in order."""
-    return np.unique(np.concatenate([word, pair, np.full(min(1, len(word)), START)]))
+def _keys(word: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys that score these tokens, in order, and the place of each word and pair there.
+
+    One sort gives both; it is many times faster than a search for every token.
+    """
+    tokens = np.concatenate([word, pair, np.full(min(1, len(word)), START)])
+    order = np.argsort(tokens)
+    first = _firsts(tokens[order])
+    place = np.empty(len(tokens), np.int64)
+    place[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(tokens)))
+    return tokens[order[first]], place[: len(word)], place[len(word) : 2 * len(word)]
 
 
 def score_texts(texts: list[str | None], wanted: np.ndarray, counts: np.ndarray, totals: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,10 +193,10 @@ def score_texts(texts: list[str | None], wanted: np.ndarray, counts: np.ndarray,
     and the vocabulary. Corpus counts are scaled to the size of the target.
     """
     number, word, pair = _tokens(texts)
-    keys, first = _keys(word, pair), _firsts(number)
+    (keys, *places), first = _keys(word, pair), _firsts(number)
     size = np.bincount(number, minlength=len(texts))
     others = []  # counts without what the token's own text added
-    for found in (np.searchsorted(keys, word), np.searchsorted(keys, pair)):
+    for found in places:
         _, back, n = np.unique(number * len(keys) + found, return_inverse=True, return_counts=True)
         own = n[back][:, None] * np.stack([wanted[number], np.ones(len(number), np.int64)], axis=1)
         others.append(np.maximum(counts[found] - own, 0))
@@ -219,7 +227,7 @@ def score(docs: DataFrame, models: LanguageModels, target_ids: DataFrame, id_col
     block = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(_blocks(docs, text_col))).alias("text block")
 
     def ask(table: pa.Table) -> pa.Table:
-        keys = _keys(*_tokens(table["text to score"].to_pylist())[1:])
+        keys, _, _ = _keys(*_tokens(table["text to score"].to_pylist())[1:])
         parts = list(_by_part(keys, part_bits))
         blocks = pa.array([table["text block"][0].as_py()] * len(parts), pa.int64())
         return pa.table({"text block": blocks, "part": pa.array([p for p, _ in parts], pa.int64()), "keys": pa.array([_packed_keys(keys[at]) for _, at in parts], pa.binary())})
