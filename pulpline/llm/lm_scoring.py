@@ -76,6 +76,22 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(first) else counts[:0]
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs. Sorting keys alone is far faster than with their places."""
+    keys = np.sort(keys)
+    first = _firsts(keys)
+    return keys[first], np.diff(first, append=len(keys))
+
+
+def _counted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with how often each occurs where `wanted`, and in all."""
+    distinct, n = _distinct(keys)
+    chosen, n_chosen = _distinct(keys[wanted])
+    counts = np.stack([np.zeros_like(n), n], axis=1)
+    counts[np.searchsorted(distinct, chosen), 0] = n_chosen
+    return distinct, counts
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
     """Ordered keys as the compressed bytes of their differences, which are smaller than the keys."""
     gaps = np.diff(keys, prepend=np.uint64(0))
@@ -134,11 +150,10 @@ def train(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_c
         held, size = [], 0
         for batch in pieces(batches):
             number, word, pair = _tokens(batch.column("text to score").to_pylist())
-            wanted = batch.column("is target").to_numpy(zero_copy_only=False).astype(np.int64)[number]
+            wanted = batch.column("is target").to_numpy(zero_copy_only=False).astype(bool)[number]
             first = _firsts(number)
             keys = np.concatenate([word, pair, np.full(len(first), START)])
-            wanted = np.concatenate([wanted, wanted, wanted[first]])
-            held.append(_summed(keys, np.stack([wanted, np.ones_like(wanted)], axis=1)))
+            held.append(_counted(keys, np.concatenate([wanted, wanted, wanted[first]])))
             size += len(held[-1][0])
             if size > KEYS_HELD:
                 yield in_parts(held)
@@ -227,7 +242,8 @@ def score(docs: DataFrame, models: LanguageModels, target_ids: DataFrame, id_col
     block = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(_blocks(docs, text_col))).alias("text block")
 
     def ask(table: pa.Table) -> pa.Table:
-        keys, _, _ = _keys(*_tokens(table["text to score"].to_pylist())[1:])
+        _, word, pair = _tokens(table["text to score"].to_pylist())
+        keys, _ = _distinct(np.concatenate([word, pair, np.full(min(1, len(word)), START)]))
         parts = list(_by_part(keys, part_bits))
         blocks = pa.array([table["text block"][0].as_py()] * len(parts), pa.int64())
         return pa.table({"text block": blocks, "part": pa.array([p for p, _ in parts], pa.int64()), "keys": pa.array([_packed_keys(keys[at]) for _, at in parts], pa.binary())})
