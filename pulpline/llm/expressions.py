@@ -25,6 +25,14 @@ def small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """The name, with as many `_` at its end as it takes to clash with no column of the table."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def letter_words(text: Column) -> Column:
     """Words of digits and letters (any character beyond ASCII counts), A-Z in lower case; none for NULL."""
     folded = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from pulpline.llm.batches import append_columns
+from pulpline.llm.expressions import unused_name
 
 SPANS = ArrayType(
     StructType(
@@ -150,8 +151,9 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     NULL and empty texts stay as they are.
     """
-    made = append_columns(docs, text_col, [StructField("redacted text", StringType())], lambda texts: {"redacted text": [redact(t, spans_of(t)) for t in texts]})
-    return made.select(*[F.col("`redacted text`").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    new = unused_name(docs, "redacted text")
+    made = append_columns(docs, text_col, [StructField(new, StringType())], lambda texts: {new: [redact(t, spans_of(t)) for t in texts]})
+    return made.select(*[F.col(f"`{new}`").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
 
 
 def spans_digest(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -69,7 +69,8 @@ def domain_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of all sources takes of each document."""
-    mixed = mixing.mix_sources(_table(spark, tables, "documents"), SOURCE_WEIGHTS, MIX_SHARE, keep=["doc_id"])
+    docs = _table(spark, tables, "documents")
+    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, base_rate=mixing.prose_share(F.col("text")), keep=["doc_id"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

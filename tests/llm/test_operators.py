@@ -210,6 +210,19 @@ def test_mix_meets_the_targets(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs.repartition(7), [5, 2, 1]).collect()))
 
 
+def test_few_very_long_texts_leave_the_target_in_reach(spark):
+    """Made up: five texts hold most words of one source."""
+    rows = [(i, "w " * (60_000 if i < 5 else 20), "a") for i in range(10_005)] + [(i, "w " * 50, "b") for i in range(20_000, 30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)
+    taken = mixing.mix_sources(docs, [5, 2], keep=["doc_id"]).groupBy("source_size", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert len(taken) == 2 and all(abs(r["taken"] - r["target"]) <= 0.001 * r["target"] for r in taken)
+
+
+def test_prose_share(spark):
+    texts = [("plain words",), ("a1b2c3d4",), ("12345678",), ("",), (None,)]
+    assert [r[0] for r in spark.createDataFrame(texts, "t string").select(mixing.prose_share(F.col("t"))).collect()] == [1, 0.5, 1 / 16, 1, 1]
+
+
 def test_base_rates_are_tilted_to_the_target(spark):
     docs = spark.createDataFrame([(i, "w w w", "a" if i % 2 else "b") for i in range(4000)], "doc_id long, text string, source string")
     mixed = mixing.mix_sources(docs, [1], share=0.5, base_rate=F.when(F.col("doc_id") < 2000, 1.0).otherwise(0.25))
