@@ -82,7 +82,9 @@ def source_tilts(groups: DataFrame, targets: DataFrame, most_copies: int) -> Dat
             F.sum(F.when(rate < most_copies, F.col("words") * rate).otherwise(0.0)).alias("slope"),
         )
         gap = F.col("goal") - F.col("expected")
-        step = F.when(F.col("slope") > 0, F.least(F.greatest(gap / F.col("slope"), F.lit(-2.0)), F.lit(2.0))).otherwise(0.0)
+        # the logarithm of the expected words is concave, so steps on it never run into the cap on rates
+        ahead = F.log(F.col("goal") / F.col("expected")) * F.col("expected") / F.col("slope")
+        step = F.when(F.col("slope") > 0, F.least(F.greatest(ahead, F.lit(-2.0)), F.lit(2.0))).otherwise(0.0)
         open_gap = F.when(F.col("slope") > 0, F.abs(gap) / F.greatest("target", F.lit(1.0))).otherwise(0.0)
         moved = summed.select(*columns, (F.col("tilt") + step).alias("tilt"), open_gap.alias("open gap")).checkpoint()
         state = moved.drop("open gap")
@@ -152,7 +154,7 @@ def mix_sources(
     rest = rated.where("not large").groupBy("source", "base_rate").agg(F.sum("size").alias("words")).checkpoint()
     by_large = large.groupBy(F.col("reserve_source").alias("of")).agg(F.sum("reserve_words").alias("by large"))
     goal = F.greatest(F.col("target") - F.coalesce("by large", F.lit(0)), F.lit(0.0))
-    goals = first.join(by_large, F.col("source").eqNullSafe(F.col("of")), "left").withColumn("goal", goal).select(first.columns).checkpoint()
+    goals = first.join(by_large, F.col("source").eqNullSafe(F.col("of")), "left").withColumns({"goal": goal, "tilt": F.lit(0.0)}).select(first.columns).checkpoint()
     tilts = _with_all_sources(source_tilts(rest, goals, most_copies), first).checkpoint()
     last = _reserve_copies(_rated(sized, tilts, most_copies).where("not large"), most_copies)
     reserve = small(large.unionAll(last).drop("reserve_words").checkpoint())
