@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulpline.llm.batches import pieces
 from pulpline.llm.components import smallest_reachable
+from pulpline.llm.crowds import pairs_to_compare
 from pulpline.llm.expressions import small
 from pulpline.llm.hashing import mixed, word_hashes
 from pulpline.session import ensure_checkpoint_dir, ship_code_with_tasks
@@ -149,14 +150,13 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text
 
 
 def _measured(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """Pairs of nodes (`node`, `other`) with the sizes of their full sets' intersection and union."""
+    """Pairs of nodes (`node`, `other`) with the sizes of their full sets (`n`, `other_n`), how much is in `common`, and what only `node` has (`extra`)."""
     ids = nodes.select("node", "node_id")
     left = _with_sets(docs, pairs.join(ids, "node").select("node_id", "node", "other").checkpoint(), words, id_col, text_col)
     others = pairs.select(F.col("other").alias("node")).distinct().join(ids, "node").select("node_id", "node")
     right = _with_sets(docs, others.checkpoint(), words, id_col, text_col).select(F.col("node").alias("other"), F.col("shingles").alias("others"))
-    common = F.size(F.array_intersect("shingles", "others"))
-    both = left.join(right, "other").select("node", "other", common.alias("common"), (F.size("shingles") + F.size("others")).alias("sizes"))
-    return both.select("node", "other", "common", (F.col("sizes") - F.col("common")).alias("all")).distinct()
+    both = left.join(right, "other").select("node", "other", F.size("shingles").alias("n"), F.size("others").alias("other_n"), F.array_except("shingles", "others").alias("extra"))
+    return both.select("node", "other", "n", "other_n", (F.col("n") - F.size("extra")).alias("common"), "extra")
 
 
 def near_duplicate_groups(
@@ -168,10 +168,9 @@ def near_duplicate_groups(
     `component_id` is the smallest id that links reach; `kept` marks the document with that id.
 
     Documents with equal sets are one node, so copies cost nothing more. Every node is compared
-    with the most central node of each band that it shares; then nodes of a shared band that are
-    still apart are compared with each other, unless their distances to the central node (the
-    Jaccard distance obeys the triangle inequality) or their signatures rule a link out. Full
-    sets confirm every link.
+    with the most central node of each band that it shares. Nodes still apart are then compared with
+    others of the same centre, but only where they differ from it in the same way (see
+    `pairs_to_compare`) and their signatures allow a link. Full sets confirm every link.
 
     A NULL or empty text has no shingles and is linked with nothing. Repeated rows fall into one
     group. A NULL id is no component's id unless no member has another. An empty table stays empty.
@@ -203,38 +202,36 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return rest.join(small(again), same, "left_anti").unionAll(once)
 
 
+def _central(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How many others each `node` meets (`met`), in bands and in whole words of signatures.
+
+    Near copies scatter around their original. Most share a band with it, but also with each other;
+    a word of a signature covers more minima, so the original stands out.
+    """
+    crowded = shared.where("crowd > 2").select("node").distinct()
+    words = nodes.join(crowded, "node", "left_semi").select("node", F.posexplode("signature").alias("place", "word"))
+    alike = words.groupBy("place", "word").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    return shared.select("node", "crowd").unionAll(words.join(alike, ["place", "word"]).select("node", "crowd")).groupBy("node").agg(F.sum("crowd").alias("met"))
+
+
 def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """All pairs (`node`, `other`) that connect nodes whose sets overlap enough; see `near_duplicate_groups`."""
-    linked = F.col("common") * 100 >= F.col("all") * percent
-    placed = nodes.select("node", F.posexplode("bands").alias("band", "key"))
+    linked = F.col("common") * 100 >= (F.col("n") + F.col("other_n") - F.col("common")) * percent
+    placed = nodes.select("node", F.explode("bands").alias("key"))
     crowds = placed.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     shared = placed.join(crowds, "key").checkpoint()
-    # near copies scatter around their original, so the node that meets most others is central
-    central = shared.groupBy("node").agg(F.sum("crowd").alias("met"))
-    hubs = shared.join(central, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
-    spokes = shared.join(hubs, "key").select("key", "band", "node", "hub").checkpoint()
-    to_hubs = spokes.where("node != hub").select("node", F.col("hub").alias("other")).distinct()
-    measured = _measured(docs, to_hubs, nodes, words, id_col, text_col).checkpoint()
+    hubs = shared.join(_central(shared, nodes), "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    to_hubs = shared.join(hubs, "key").where("node != hub").select("node", F.col("hub").alias("other")).distinct().checkpoint()
+    measured = _measured(docs, to_hubs, nodes, words, id_col, text_col).dropDuplicates(["node", "other"]).checkpoint()
     by_hub = measured.where(linked).select("node", "other")
 
-    parts = smallest_reachable(by_hub, spokes.select("node", F.col("node").alias("value")).distinct()).checkpoint()
-    distance = measured.select("node", F.col("other").alias("hub"), (1 - F.col("common") / F.col("all")).alias("distance"))
-    placed_parts = spokes.join(parts.withColumnRenamed("value", "part"), "node").join(
-        parts.select(F.col("node").alias("hub"), F.col("value").alias("hub_part")), "hub"
-    )
-    members = placed_parts.join(distance, ["node", "hub"], "left").fillna(0.0, ["distance"]).join(nodes.drop("node_id"), "node")
-    apart = members.where("part != hub_part")
-    a, b = apart.alias("a"), members.alias("b")
-    first_shared = F.array_position(F.zip_with("a.bands", "b.bands", lambda x, y: x == y), True) == F.col("a.band") + 1
-    room = 1 - percent / 100
-    may_link = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.part") != F.col("b.part"))
-        & ((F.col("b.part") == F.col("b.hub_part")) | (F.col("a.node") < F.col("b.node")))
-        & (F.abs(F.col("a.distance") - F.col("b.distance")) <= room + 1e-9)
-        & (F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent)
-        & (estimated_similarity(F.col("a.signature"), F.col("b.signature")) >= percent / 100 - estimate_margin(percent))
-        & first_shared
-    )
-    others = a.join(b, may_link).select("a.node", F.col("b.node").alias("other")).distinct().checkpoint()
+    ends = to_hubs.select("node").unionAll(to_hubs.select("other")).distinct()
+    parts = smallest_reachable(by_hub, ends.select("node", F.col("node").alias("value"))).checkpoint()
+    members = measured.withColumnsRenamed({"other": "hub", "other_n": "hub_n"}).join(parts.withColumnRenamed("value", "part"), "node")
+    members = members.join(parts.select(F.col("node").alias("hub"), F.col("value").alias("hub_part")), "hub").join(nodes.select("node", "signature"), "node").checkpoint()
+
+    def alike(a: str, b: str) -> Column:
+        return estimated_similarity(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= percent / 100 - estimate_margin(percent)
+
+    others = pairs_to_compare(members, percent / 100, alike).checkpoint()
     return by_hub.unionAll(_measured(docs, others, nodes, words, id_col, text_col).where(linked).select("node", "other"))
