@@ -92,6 +92,18 @@ def test_latest_rows_cost_what_the_table_holds(spark, monkeypatch):
     assert max(files[6:]) <= max(files[:6]) <= 3
 
 
+def test_changes_hold_only_what_a_batch_touched(spark):
+    table = latest.LatestTable(spark, fresh_path(spark, "t_changes"), latest_orders)
+    rows = lambda *versions: spark.createDataFrame([(i, ts, None, state, None) for i, ts, state in versions], "id string, ts int, landed_at int, order_state string, sale_items string").coalesce(1)
+    table.add(rows(("kept", 1, "a"), ("newer", 1, "a"), ("older", 5, "a"), (None, 1, "a")), 0)
+    assert table.changes(0).agg(F.sum("sign")).first()[0] == 4
+    table.add(rows(("newer", 2, "b"), ("older", 4, "b"), (None, 2, "b"), ("first", 1, "b")), 1)
+    changed = Counter()
+    for r in table.changes(1).collect():
+        changed[r.id, r.order_state] += r.sign
+    assert changed == {("newer", "a"): -1, ("newer", "b"): 1, ("older", "a"): 0, (None, "a"): -1, (None, "b"): 1, ("first", "b"): 1}
+
+
 def test_new_fields_become_columns(spark):
     run = fresh_path(spark, "t_new_fields")
     load = lambda: new_columns.ingest_growing(spark, f"{run}/landing", f"{run}/bronze", f"{run}/checkpoint")
