@@ -1,9 +1,9 @@
 """A board of each store's orders and sales value per day, kept current while the shops trade.
 
-One streaming query runs for as long as the shops do and takes up new deliveries by itself. Its
-state store holds what each order adds to the board under its latest version. When a newer version
-arrives, the order's former share is taken back and the new one added, so an order that moves to
-another store, day or state counts once. A batch therefore costs what it holds.
+One streaming query runs for as long as the shops do and takes up new deliveries by itself. A table
+beside its checkpoint holds what each order adds to the board under its latest version. When a newer
+version arrives, the order's former share is taken back and the new one added, so an order that moves
+to another store, day or state counts once. Only the orders of a batch are compared and counted.
 
 The board itself has a row per store and day. Each batch writes it anew to one of a few slots in
 turn, computed from the board before that batch: a batch that runs again writes the same board, and
@@ -12,25 +12,18 @@ the table doesn't grow with the number of batches.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulpline.functions.parsing import json_array, to_double
-from pulpline.operators.orders import clean_orders
-from pulpline.session import ship_code_with_tasks
+from pulpline.operators.orders import clean_orders, latest_orders
+from pulpline.streaming.latest import LatestTable
 
 #: Boards that stay readable while the next one is written.
 SLOTS = 4
 #: Costs are summed as decimals: a share that is taken back leaves nothing behind.
 MONEY = "decimal(38,10)"
-VERSION_SCHEMA = f"ts long, landed long, order_state string, packed_items binary, store_id string, revenue {MONEY}, priced long"
-SHARE_FIELDS = ["store_id", "ts", "orders", "pending_orders", "canceled_orders", "revenue", "priced"]
 SHARE_SCHEMA = f"store_id string, ts long, orders long, pending_orders long, canceled_orders long, revenue {MONEY}, priced long"
 BOARD_SCHEMA = f"store_id string, day timestamp, orders long, pending_orders long, canceled_orders long, revenue {MONEY}, priced long, _batch long"
 
@@ -41,57 +34,34 @@ def item_costs(sale_items: str) -> Column:
     return F.filter(F.transform(F.coalesce(json_array(sale_items), F.array().cast("array<string>")), cost), lambda c: c.isNotNull())
 
 
-def _known(value: object) -> tuple:
-    """For comparing: a missing value is less than any other."""
-    return (value is not None, value)
-
-
-def _is_newer(version: tuple, than: tuple) -> bool:
-    """Whether a version of an order replaces another: later, landed later, then by state, items and store."""
-    one, other = ((v[0], v[1], *_known(v[2])) for v in (version, than))
-    if one != other:
-        return one > other
-    one, other = ((*_known(v[3] and zlib.decompress(v[3])), *_known(v[4])) for v in (version, than))
-    return one > other
-
-
-def _share(version: tuple, sign: int) -> tuple:
-    ts, _, order_state, _, store_id, revenue, priced = version
-    return (store_id, ts, sign, sign * (order_state == "PENDING"), sign * (order_state == "CANCELED"), sign * revenue, sign * priced)
-
-
-def _moved_shares(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an order's new versions change on the board."""
-    before = tuple(state.get) if state.exists else None
-    latest = before
-    for batch in batches:
-        for _, *row, items, store_id, revenue, priced in batch.itertuples(index=False, name=None):
-            # Texts of items are needed only to compare versions of one moment, so they are kept packed.
-            version = (*row, None if items is None else zlib.compress(items.encode()), store_id, revenue, priced)
-            if latest is None or _is_newer(version, latest):
-                latest = version
-    if latest is not before:
-        state.update(latest)
-        shares = [_share(latest, 1)] + ([_share(before, -1)] if before else [])
-        yield pd.DataFrame(shares, columns=SHARE_FIELDS)
-
-
-def order_shares(orders: DataFrame) -> DataFrame:
-    """Changes of the board (see SHARE_SCHEMA) from a stream of raw orders; rows without a time make none."""
-    ship_code_with_tasks()
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Raw orders with what they add to the board; rows without a time are left out."""
     costs = item_costs("sale_items")
-    versions = clean_orders(orders, keep=("landed_at",)).where("ts IS NOT NULL").select(
+    return clean_orders(orders, keep=("landed_at",)).where("ts IS NOT NULL").select(
         "id",
-        F.unix_micros("ts").alias("ts"),
-        F.coalesce(F.unix_micros("landed_at"), F.lit(-(1 << 63))).alias("landed"),
+        "ts",
+        "landed_at",
         "order_state",
-        F.col("sale_items").alias("packed_items"),
+        "sale_items",
         "store_id",
         F.aggregate(costs, F.lit(0).cast(MONEY), lambda a, c: (a + c).cast(MONEY)).alias("revenue"),
         F.size(costs).cast("bigint").alias("priced"),
     )
-    grouped = versions.groupBy("id")
-    return grouped.applyInPandasWithState(_moved_shares, SHARE_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def order_shares(changes: DataFrame) -> DataFrame:
+    """Changes of the board (see SHARE_SCHEMA) from latest versions that came (`sign` 1) or went (-1)."""
+    sign = F.col("sign").cast("bigint")
+    count = lambda state: F.when(F.col("order_state") == state, sign).otherwise(0)
+    return changes.select(
+        "store_id",
+        F.unix_micros("ts").alias("ts"),
+        sign.alias("orders"),
+        count("PENDING").alias("pending_orders"),
+        count("CANCELED").alias("canceled_orders"),
+        F.when(sign > 0, F.col("revenue")).otherwise(-F.col("revenue")).alias("revenue"),
+        (sign * F.col("priced")).alias("priced"),
+    )
 
 
 def _last_batch(spark: SparkSession, table: str, before: int | None = None) -> int | None:
@@ -129,7 +99,13 @@ def start_board(orders: DataFrame, table: str, checkpoint: str, every: str = "10
     New orders are taken up in batches `every` so often. Started again with the same `checkpoint`,
     it goes on where it stopped and counts nothing twice.
     """
-    writer = order_shares(orders).writeStream.foreachBatch(lambda shares, batch_id: update_board(shares, table, batch_id))
+    latest = LatestTable(orders.sparkSession, f"{checkpoint}/orders", latest_orders)
+
+    def take_up(batch: DataFrame, batch_id: int) -> None:
+        latest.add(order_versions(batch), batch_id)
+        update_board(order_shares(latest.changes(batch_id)), table, batch_id)
+
+    writer = orders.writeStream.foreachBatch(take_up)
     return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
 
 
