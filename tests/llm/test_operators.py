@@ -164,6 +164,29 @@ def test_near_copies_are_grouped_wherever_they_stand(spark):
     assert 3 < len(set(smallest.values())) < len(rows) / 2
 
 
+@pytest.mark.parametrize("least", [0.8, 0.6, 0.4])
+def test_near_sets_of_chains_share_a_key(spark, least):
+    """Made up: sets with random chains left out and added."""
+    rng, rows = random.Random(11), []
+    for i in range(400):
+        a = set(rng.sample(range(10**6), rng.randint(1, 120)))
+        b = set(rng.sample(sorted(a), max(1, len(a) - rng.randint(0, len(a) // 3)))) | set(rng.sample(range(10**6), rng.randint(0, len(a) // 4)))
+        rows.append((i, sorted(a), sorted(b), len(a & b) / len(a | b) >= least))
+    df = spark.createDataFrame(rows, "i int, a array<int>, b array<int>, near boolean")
+    keys = df.select("near", F.arrays_overlap(fingerprints._keys(F.col("a"), least), fingerprints._keys(F.col("b"), least)).alias("meet")).collect()
+    assert sum(r["near"] for r in keys) > 100
+    assert all(r["meet"] for r in keys if r["near"])
+
+
+def test_texts_that_share_a_passage_hardly_share_keys(spark):
+    """Made up: all sets hold the same 20 of their 120 chains, each of which would bring all of them together."""
+    rng = random.Random(12)
+    passage = rng.sample(range(10**6), 20)
+    rows = [(i, sorted({*passage, *rng.sample(range(10**6), 100)})) for i in range(200)]
+    keys = spark.createDataFrame(rows, "node long, chains array<int>").select("node", F.explode(fingerprints._keys(F.col("chains"), 0.8)).alias("key"))
+    assert keys.groupBy("key").count().where("count > 20").agg(F.sum("count")).first()[0] < 3 * len(rows)
+
+
 def test_unchanged_passages_keep_their_chains(spark):
     plain = " ".join(random.Random(7).choices(WORDS, k=200))
     after = "the " + prose(100, 8)
