@@ -187,6 +187,19 @@ def test_texts_that_share_a_passage_hardly_share_keys(spark):
     assert keys.groupBy("key").count().where("count > 20").agg(F.sum("count")).first()[0] < 3 * len(rows)
 
 
+def test_parities_rule_out_edits_that_are_not_near(spark):
+    """Made up: edits of one set that differ from each other by more than a link allows, and some that don't."""
+    rng = random.Random(13)
+    centre = rng.sample(range(-(10**9), 10**9), 60)
+    sets = [{*rng.sample(centre, 60 - k), *rng.sample(range(-(10**9), 10**9), k)} for k in [2] * 20 + [12] * 60]
+    df = spark.createDataFrame([(i, len(x), sorted(x)) for i, x in enumerate(sets)], "node int, n int, chains array<int>")
+    df = df.select("node", "n", fingerprints._parities(F.col("chains")).alias("parities"))
+    pairs = df.alias("a").join(df.alias("b"), (F.col("a.node") < F.col("b.node")) & fingerprints._may_link("a", "b", 0.8))
+    found = {tuple(r) for r in pairs.select("a.node", "b.node").collect()}
+    near = {(i, j) for j in range(80) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert near <= found and len(near) > 100 and len(found - near) < 100
+
+
 def test_unchanged_passages_keep_their_chains(spark):
     plain = " ".join(random.Random(7).choices(WORDS, k=200))
     after = "the " + prose(100, 8)
