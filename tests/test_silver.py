@@ -153,3 +153,15 @@ def test_products_sold_under_the_name_of_the_day(spark):
     )
     got = {(r["product_id"], r["day"].day, r["product_name"]): (r["items"], r["revenue"]) for r in sales.product_sales_by_day(items, history).collect()}
     assert got == {("A", 1, None): (1, 1.0), ("A", 2, "old"): (1, 2.0), ("A", 2, "new"): (2, 4.0), (None, 2, None): (1, None)}
+
+
+def test_baskets_are_not_gathered_by_product(spark):
+    rows = spark.createDataFrame([("s1", "a"), ("s1", "b"), ("s2", "a"), ("s2", "b"), ("s3", "a")], "sale_id string, product_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = sales.products_bought_together(rows, 0.001)
+        assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r)[:3] for r in pairs.collect()] == [("a", "b", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
