@@ -129,3 +129,23 @@ def test_forest_is_good_enough_and_its_reasons_add_up(spark, tables):
     vitamin = reasons[reasons.feature == "vitamin_c"].set_index("customer_id").contribution
     high = both.vitamin_c > both.vitamin_c.median()
     assert vitamin[high[high].index].mean() > vitamin[both.index[both.vitamin_c < both.vitamin_c.median()]].mean()
+
+
+def test_training_vectors_come_in_few_partitions(spark):
+    rows = spark.range(500).select(F.col("id").alias("customer_id"), F.lit("a").alias("type"), (F.col("id") % 2).cast("int").alias("label"),
+                                   *[(F.col("id") * (i + 1) % 17).cast("double").alias(c) for i, c in enumerate(feat.NUMERIC)]).repartition(40)
+    prep = feat.fit_preprocessing(rows)
+    vectors = mdl.training_vectors(prep, rows)
+    assert vectors.count() == 500 and vectors.rdd.getNumPartitions() == 1
+
+
+def test_tuned_models_are_saved_with_their_preprocessing(spark, monkeypatch):
+    small = {"maxDepth": 2, "maxIter": 2, "stepSize": 0.5}
+    monkeypatch.setattr(mdl, "sample_boosted_settings", lambda n, seed: [small | {"maxDepth": d + 1} for d in range(n)])
+    rows = spark.range(300).select(F.col("id").alias("customer_id"), F.lit("a").alias("type"), (F.col("id") % 17 > 8).cast("int").alias("label"),
+                                   *[(F.col("id") * (i + 1) % 17).cast("double").alias(c) for i, c in enumerate(feat.NUMERIC)])
+    trials = mdl.tune_boosted(feat.fit_preprocessing(rows), rows, rows, n_trials=2)
+    path = fresh_path(spark, "t_tuned")
+    trials[1].model.write().overwrite().save(path)
+    assert [t.trial for t in trials] == [1, 2] and trials[1].roc_auc > 0.9
+    assert mdl.roc_auc(PipelineModel.load(path).transform(rows)) == trials[1].roc_auc
